@@ -95,3 +95,42 @@ def link_reservations_to_hotels(reservations: DataFrame, rooms: DataFrame) -> Da
     return (reservations.select("reservation_id", "room_id", "room_type")
             .join(rooms.select("room_id", "hotel_id"), "room_id", "left")
             .select("reservation_id", "room_id", "room_type", "hotel_id"))
+
+
+# DuckDB reference SQL for the typed tables, over the raw tables.
+TYPED_ROOMS_SQL = r"""
+SELECT numero_habitacion AS room_id, id_hotel AS hotel_id,
+       CASE lower(strip_accents(regexp_replace(categoria, '\s+', '', 'g')))
+            WHEN 'estandar' THEN 'Estandar' WHEN 'deluxe' THEN 'Deluxe'
+            WHEN 'economica' THEN 'Economica'
+            ELSE regexp_replace(categoria, '^\s+|\s+$', '', 'g') END AS room_type,
+       CAST(tarifa_por_noche AS DECIMAL(10,2)) AS nightly_rate
+FROM (SELECT DISTINCT * FROM habitaciones) h
+"""
+
+TYPED_MENUS_SQL = r"""
+SELECT id_menu AS menu_id, CAST(precio AS DECIMAL(10,2)) AS price,
+       CASE lower(regexp_replace(disponibilidad, '^\s+|\s+$', '', 'g'))
+            WHEN 'true' THEN true WHEN 'false' THEN false END AS available,
+       id_restaurante AS restaurant_id
+FROM (SELECT DISTINCT * FROM menus) m
+"""
+
+TYPED_DISHES_SQL = r"""
+SELECT "platoID" AS dish_id,
+       regexp_replace(regexp_replace(nombre, '^ +| +$', '', 'g'), ' {2,}', ' ', 'g') AS name,
+       ingredientes AS ingredients, alergenos AS allergens
+FROM platos
+"""
+
+STAFF_LINKS_SQL = r"""
+SELECT DISTINCT hotel_id, employee_id FROM (
+  SELECT id_hotel AS hotel_id, TRY_CAST(unnest(regexp_extract_all(empleados, '[0-9]+')) AS BIGINT) AS employee_id
+  FROM hoteles) x
+WHERE employee_id IN (SELECT id_empleado FROM empleados)
+"""
+
+LOCATED_RESERVATIONS_SQL = r"""
+SELECT r.reservation_id, r.room_id, r.room_type, o.hotel_id
+FROM reservations r LEFT JOIN rooms o ON r.room_id = o.room_id
+"""

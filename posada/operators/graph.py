@@ -109,3 +109,23 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
                           F.col("label").alias("component_id"))
             .unionByName(dish_component.select(F.lit("dish").alias("vertex_kind"),
                                                F.col("dish_id").alias("vertex_id"), "component_id")))
+
+
+# DuckDB reference SQL for the graph tables, over the typed tables.
+RESOLVED_EDGES_SQL = r"""
+SELECT id_menu AS menu_id, id_plato AS dish_id FROM relaciones
+WHERE id_menu IN (SELECT menu_id FROM menus_typed) AND id_plato IN (SELECT dish_id FROM dishes)
+"""
+
+MATCHED_MENU_DISHES_SQL = r"""
+SELECT e.menu_id, m.price, m.available, m.restaurant_id, e.dish_id, d.name, d.ingredients, d.allergens
+FROM edges e JOIN menus_typed m ON e.menu_id = m.menu_id JOIN dishes d ON e.dish_id = d.dish_id
+"""
+
+DISH_COOCCURRENCE_SQL = r"""
+SELECT a.name AS name_a, b.name AS name_b, count(*) AS menu_count
+FROM (SELECT DISTINCT menu_id, name FROM matches WHERE name IS NOT NULL) a
+JOIN (SELECT DISTINCT menu_id, name FROM matches WHERE name IS NOT NULL) b
+  ON a.menu_id = b.menu_id AND a.name < b.name
+GROUP BY 1, 2
+"""

@@ -18,3 +18,12 @@ def count_by_field(lines: DataFrame, column: str = "linea", index: int = 2) -> D
     return (lines.select(F.get(fields, index).alias("field"))
             .filter(F.col("field").isNotNull())
             .groupBy("field").agg(F.count(F.lit(1)).alias("line_count")))
+
+
+# DuckDB reference SQL over the raw table ``lineas_reservas``.
+LINES_BY_THIRD_FIELD_SQL = r"""
+SELECT f[3] AS field, count(*) AS line_count
+FROM (SELECT string_split(regexp_replace(linea, ',+$', ''), ',') AS f FROM lineas_reservas) s
+WHERE len(f) >= 3
+GROUP BY 1
+"""

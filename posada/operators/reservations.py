@@ -147,3 +147,66 @@ def encode_reservation_messages(reservations: DataFrame) -> DataFrame:
     Ids are JSON numbers, dates ``yyyy-MM-dd`` strings, NULL fields omitted."""
     fields = [F.col(ours).alias(theirs) for theirs, ours in MESSAGE_FIELDS]
     return reservations.select(F.to_json(F.struct(*fields), {"dateFormat": "yyyy-MM-dd"}).alias("value"))
+
+
+# DuckDB reference SQL for the parser, over the raw table ``reservas_texto``.
+# It splits lines with list functions rather than regular expressions, so it
+# checks the Spark plan by a different route.
+BLOCK_LINES_SQL = r"""
+SELECT archivo, texto,
+       list_filter(list_transform(string_split_regex(texto, '\r?\n'),
+                                  lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')),
+                   lambda x: x <> '') AS l
+FROM reservas_texto
+"""
+
+BLOCK_IS_VALID_SQL = r"""(len(l) IN (8, 9)
+  AND regexp_full_match(l[1], '\*\*\* Reserva [0-9]+ \*\*\*')
+  AND starts_with(l[2], 'ID Cliente:') AND starts_with(l[3], 'Fecha Llegada:')
+  AND starts_with(l[4], 'Fecha Salida:') AND starts_with(l[5], 'Tipo Habitacion:')
+  AND starts_with(l[6], 'Preferencias Comida:') AND starts_with(l[7], 'Id Habitacion:')
+  AND starts_with(l[8], 'ID Restaurante:')
+  AND (len(l) = 8 OR starts_with(l[9], 'Plato:')))"""
+
+PARSED_RESERVATIONS_SQL = r"""
+SELECT TRY_CAST(regexp_extract(l[1], '([0-9]+)', 1) AS BIGINT) AS reservation_id,
+       CASE WHEN regexp_full_match(v2, '[+-]?[0-9]+') THEN TRY_CAST(v2 AS BIGINT) END AS customer_id,
+       CASE WHEN regexp_full_match(v3, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(v3 AS DATE) END AS arrival_date,
+       CASE WHEN regexp_full_match(v4, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(v4 AS DATE) END AS departure_date,
+       CASE lower(strip_accents(regexp_replace(v5, '\s+', '', 'g')))
+            WHEN 'estandar' THEN 'Estandar' WHEN 'deluxe' THEN 'Deluxe'
+            WHEN 'economica' THEN 'Economica' ELSE v5 END AS room_type,
+       CASE lower(nfc_normalize(regexp_replace(v6, '\s+', ' ', 'g')))
+            WHEN 'ninguna' THEN 'Ninguna' WHEN 'vegetariano' THEN 'Vegetariano'
+            WHEN 'vegano' THEN 'Vegano' WHEN 'sin gluten' THEN 'Sin gluten'
+            WHEN 'sin lácteos' THEN 'Sin lácteos'
+            ELSE regexp_replace(v6, '\s+', ' ', 'g') END AS meal_preference,
+       CASE WHEN regexp_full_match(v7, '[+-]?[0-9]+') THEN TRY_CAST(v7 AS BIGINT) END AS room_id,
+       CASE WHEN regexp_full_match(v8, '[+-]?[0-9]+') THEN TRY_CAST(v8 AS BIGINT) END AS restaurant_id,
+       v9 AS dish_name,
+       archivo AS source_file
+FROM (
+  SELECT *,
+         regexp_replace(substr(l[2], strpos(l[2], ':') + 1), '^\s+|\s+$', '', 'g') AS v2,
+         regexp_replace(substr(l[3], strpos(l[3], ':') + 1), '^\s+|\s+$', '', 'g') AS v3,
+         regexp_replace(substr(l[4], strpos(l[4], ':') + 1), '^\s+|\s+$', '', 'g') AS v4,
+         regexp_replace(substr(l[5], strpos(l[5], ':') + 1), '^\s+|\s+$', '', 'g') AS v5,
+         regexp_replace(substr(l[6], strpos(l[6], ':') + 1), '^\s+|\s+$', '', 'g') AS v6,
+         regexp_replace(substr(l[7], strpos(l[7], ':') + 1), '^\s+|\s+$', '', 'g') AS v7,
+         regexp_replace(substr(l[8], strpos(l[8], ':') + 1), '^\s+|\s+$', '', 'g') AS v8,
+         CASE WHEN len(l) = 9 THEN regexp_replace(substr(l[9], strpos(l[9], ':') + 1), '^\s+|\s+$', '', 'g') END AS v9
+  FROM (""" + BLOCK_LINES_SQL + r""") lines
+  WHERE """ + BLOCK_IS_VALID_SQL + r"""
+) fields
+"""
+
+REJECTED_BLOCKS_SQL = ("SELECT archivo AS source_file, texto AS block FROM (" + BLOCK_LINES_SQL
+                       + ") lines WHERE NOT " + BLOCK_IS_VALID_SQL)
+
+RESERVATION_MESSAGES_SQL = r"""
+SELECT to_json(struct_pack(ID_Reserva := reservation_id, ID_Cliente := customer_id,
+       Fecha_Llegada := strftime(arrival_date, '%Y-%m-%d'), Fecha_Salida := strftime(departure_date, '%Y-%m-%d'),
+       Tipo_Habitacion := room_type, Preferencias_Comida := meal_preference, ID_Habitacion := room_id,
+       ID_Restaurante := restaurant_id, Nombre_Plato := dish_name))::VARCHAR AS value
+FROM reservations
+"""

@@ -40,3 +40,9 @@ def assign_serial_keys(df: DataFrame, order_by: str, start: int = 1, ranges: int
     within = Window.partitionBy("_range").orderBy(key)
     return (staged.withColumn(id_col, (offset_map[F.col("_range")] + F.row_number().over(within)).cast("bigint"))
             .drop("_range"))
+
+
+# DuckDB reference SQL: employees numbered by id.
+EMPLOYEE_SERIALS_SQL = """
+SELECT row_number() OVER (ORDER BY id_empleado) AS serial_id, id_empleado AS employee_id FROM empleados
+"""

@@ -246,3 +246,136 @@ def mean_staff_across_hotels(spark: SparkSession, folder: str) -> DataFrame:
     headcount = marts.employees_per_hotel(spark, folder)
     return (t.hotels().select("hotel_id").join(headcount, "hotel_id", "left")
             .agg(F.avg(F.coalesce(F.col("employee_count"), F.lit(0)).cast("double")).alias("avg_employees")))
+
+
+# DuckDB reference SQL (reads the shared tables of posada.reference_sql).
+COMMON_MEAL_PREFERENCES_SQL = """
+SELECT meal_preference, count(*) AS reservation_count FROM reservations GROUP BY ALL
+ORDER BY reservation_count DESC, meal_preference
+"""
+
+PRICIEST_RESTAURANT_SQL = """
+SELECT restaurant_id, CAST(sum(price) AS DOUBLE) / count(price) AS avg_price
+FROM menus_typed WHERE restaurant_id IS NOT NULL GROUP BY ALL HAVING count(price) > 0
+ORDER BY avg_price DESC, restaurant_id LIMIT 1
+"""
+
+MENU_AVAILABILITY_RANKING_SQL = """
+SELECT restaurant_id, CAST(count(*) AS DOUBLE) AS avg_menu_count,
+       CAST(count(*) FILTER (WHERE available) AS DOUBLE) AS avg_available_menu_count
+FROM menus_typed WHERE restaurant_id IS NOT NULL GROUP BY ALL
+"""
+
+AVG_STAY_LENGTH_SQL = """
+SELECT avg(datediff('day', arrival_date, departure_date)) AS avg_stay_nights
+FROM reservations WHERE arrival_date IS NOT NULL
+"""
+
+PEAK_ARRIVAL_DATES_SQL = """
+SELECT arrival_date, count(*) AS reservation_count FROM reservations WHERE arrival_date IS NOT NULL GROUP BY ALL
+"""
+
+AVG_EMPLOYEES_BY_HOTEL_SQL = """
+SELECT c.hotel_id, CAST(h.employee_count AS DOUBLE) AS avg_employees
+FROM (SELECT DISTINCT hotel_id FROM located WHERE hotel_id IS NOT NULL) c
+JOIN (SELECT hotel_id, count(*) AS employee_count FROM staff_links GROUP BY ALL) h ON c.hotel_id = h.hotel_id
+"""
+
+OCCUPANCY_INDEX_SQL = """
+SELECT c.hotel_id, c.room_type, 100.0 * c.reservation_count / k.capacity AS occupancy_index
+FROM (SELECT hotel_id, room_type, count(*) AS reservation_count FROM located GROUP BY ALL) c
+JOIN (SELECT hotel_id, room_type, count(*) AS capacity FROM rooms GROUP BY ALL) k
+  ON c.hotel_id = k.hotel_id AND c.room_type = k.room_type
+"""
+
+JOIN_OCCUPANCY_RATES_SQL = """
+SELECT o.hotel_id, o.room_type, r.room_id, o.occupancy_index, r.nightly_rate
+FROM (""" + OCCUPANCY_INDEX_SQL + """) o
+JOIN rooms r ON o.hotel_id = r.hotel_id AND o.room_type = r.room_type
+"""
+
+ESTIMATED_REVENUE_SQL = """
+SELECT hotel_id, sum(occupancy_index / 100.0 * CAST(nightly_rate AS DOUBLE)) AS estimated_revenue
+FROM (""" + JOIN_OCCUPANCY_RATES_SQL + """) j GROUP BY ALL
+"""
+
+DISH_POPULARITY_SQL = "SELECT name, count(*) AS listing_count FROM matches GROUP BY ALL"
+
+COMMON_INGREDIENTS_SQL = """
+SELECT ingredient, count(*) AS mention_count FROM (
+  SELECT regexp_replace(unnest(string_split(ingredients, ',')), '^\\s+|\\s+$', '', 'g') AS ingredient FROM dishes) x
+WHERE ingredient <> '' GROUP BY ALL
+"""
+
+COMMON_ALLERGENS_SQL = """
+SELECT allergen, count(*) AS mention_count FROM (
+  SELECT regexp_replace(unnest(string_split(allergens, ',')), '^\\s+|\\s+$', '', 'g') AS allergen FROM dishes) x
+WHERE allergen <> '' GROUP BY ALL
+"""
+
+SEASONAL_PREFERENCES_SQL = """
+SELECT CAST(month(arrival_date) AS INTEGER) AS arrival_month, meal_preference, count(*) AS reservation_count
+FROM reservations GROUP BY ALL
+"""
+
+PREFERENCES_BY_RESTAURANT_SQL = """
+SELECT restaurant_id, meal_preference, count(*) AS reservation_count FROM reservations GROUP BY ALL
+"""
+
+HOTEL_PRICE_COMPARISON_SQL = """
+SELECT hotel_id, CAST(sum(nightly_rate) AS DOUBLE) / count(nightly_rate) AS avg_rate FROM rooms GROUP BY ALL
+"""
+
+NIGHTLY_OCCUPANCY_SQL = """
+SELECT CAST(night AS DATE) AS night, count(*) AS active_stays FROM (
+  SELECT unnest(generate_series(arrival_date, departure_date - 1, INTERVAL 1 DAY)) AS night
+  FROM reservations WHERE departure_date > arrival_date) n
+GROUP BY ALL
+"""
+
+BOOKED_REVENUE_SQL = """
+SELECT o.hotel_id,
+       CAST(coalesce(sum(datediff('day', r.arrival_date, r.departure_date) * o.nightly_rate), 0) AS DECIMAL(22,2))
+         AS booked_revenue
+FROM reservations r JOIN rooms o ON r.room_id = o.room_id
+WHERE r.departure_date >= r.arrival_date AND o.hotel_id IS NOT NULL
+GROUP BY ALL
+"""
+
+DISH_POPULARITY_EXTREMES_SQL = """
+SELECT name, listing_count, listing_count = max(listing_count) OVER () AS is_most,
+       listing_count = min(listing_count) OVER () AS is_least
+FROM (SELECT n.name, coalesce(c.listing_count, 0) AS listing_count
+      FROM (SELECT DISTINCT name FROM dishes WHERE name IS NOT NULL) n
+      LEFT JOIN (SELECT name, count(*) AS listing_count FROM matches GROUP BY ALL) c ON n.name = c.name) x
+QUALIFY is_most OR is_least
+"""
+
+AVAILABILITY_DISCREPANCIES_SQL = """
+SELECT r.reservation_id, r.restaurant_id,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM menus_typed m WHERE m.restaurant_id = r.restaurant_id) THEN 'no_menu'
+            WHEN NOT EXISTS (SELECT 1 FROM menus_typed m WHERE m.restaurant_id = r.restaurant_id AND m.available)
+              THEN 'no_available_menu'
+            WHEN r.dish_name IS NULL THEN 'ok'
+            WHEN NOT EXISTS (SELECT 1 FROM matches x WHERE x.restaurant_id = r.restaurant_id AND x.name = r.dish_name)
+              THEN 'dish_not_offered'
+            WHEN NOT EXISTS (SELECT 1 FROM matches x WHERE x.restaurant_id = r.restaurant_id
+                             AND x.name = r.dish_name AND x.available) THEN 'dish_unavailable'
+            ELSE 'ok' END AS status
+FROM reservations r WHERE r.restaurant_id IS NOT NULL
+"""
+
+ROOM_RATE_OUTLIERS_SQL = """
+SELECT r.hotel_id, r.room_id, r.nightly_rate, q.q1 - 1.5 * (q.q3 - q.q1) AS lower_fence,
+       q.q3 + 1.5 * (q.q3 - q.q1) AS upper_fence
+FROM rooms r JOIN (
+  SELECT hotel_id, quantile_cont(CAST(nightly_rate AS DOUBLE), 0.25) AS q1,
+         quantile_cont(CAST(nightly_rate AS DOUBLE), 0.75) AS q3
+  FROM rooms WHERE hotel_id IS NOT NULL AND nightly_rate IS NOT NULL GROUP BY ALL) q ON r.hotel_id = q.hotel_id
+WHERE r.nightly_rate < q.q1 - 1.5 * (q.q3 - q.q1) OR r.nightly_rate > q.q3 + 1.5 * (q.q3 - q.q1)
+"""
+
+MEAN_STAFF_ACROSS_HOTELS_SQL = """
+SELECT avg(coalesce(c.n, 0)) AS avg_employees FROM hoteles h
+LEFT JOIN (SELECT hotel_id, count(*) AS n FROM staff_links GROUP BY ALL) c ON h.id_hotel = c.hotel_id
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from posada.functions.dates import days_in_month, month_start
 from posada.plans import marts
 from posada.plans.tables import HotelTables
+from posada.streaming.customers import LATEST_PROFILES_SQL
 
 
 def _count() -> F.Column:
@@ -107,3 +108,50 @@ def preference_restaurant_lift(spark: SparkSession, folder: str) -> DataFrame:
 
 def length_of_stay_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return stay_length_distribution(marts.mart_reservation_patterns(spark, folder))
+
+
+# DuckDB reference SQL (reads the shared tables of posada.reference_sql).
+HOTEL_MONTH_KPIS_SQL = """
+SELECT hotel_id, month, occupied_nights, room_count, revenue,
+       occupied_nights / (room_count * days) AS occupancy_rate,
+       CAST(revenue AS DOUBLE) / nullif(rated_nights, 0) AS adr,
+       CAST(revenue AS DOUBLE) / (room_count * days) AS revpar
+FROM (
+  SELECT o.hotel_id, CAST(date_trunc('month', n.night) AS DATE) AS month, count(*) AS occupied_nights,
+         CAST(coalesce(sum(o.nightly_rate), 0) AS DECIMAL(22,2)) AS revenue,
+         count(o.nightly_rate) AS rated_nights,
+         day(last_day(date_trunc('month', n.night))) AS days
+  FROM (SELECT room_id, unnest(generate_series(arrival_date, departure_date - 1, INTERVAL 1 DAY)) AS night
+        FROM reservations WHERE departure_date > arrival_date) n
+  JOIN rooms o ON n.room_id = o.room_id
+  WHERE o.hotel_id IS NOT NULL
+  GROUP BY ALL) m
+JOIN (SELECT hotel_id, count(*) AS room_count FROM rooms WHERE hotel_id IS NOT NULL GROUP BY ALL) c USING (hotel_id)
+"""
+
+PREFERENCE_RESTAURANT_LIFT_SQL = """
+SELECT restaurant_id, meal_preference, n_rp AS reservation_count, n_rp / n_r AS share,
+       CAST(n_rp AS DOUBLE) * n / (CAST(n_r AS DOUBLE) * n_p) AS lift
+FROM (SELECT restaurant_id, meal_preference, count(*) AS n_rp,
+             sum(count(*)) OVER (PARTITION BY restaurant_id) AS n_r,
+             sum(count(*)) OVER (PARTITION BY meal_preference) AS n_p,
+             sum(count(*)) OVER () AS n
+      FROM reservations WHERE restaurant_id IS NOT NULL AND meal_preference IS NOT NULL
+      GROUP BY restaurant_id, meal_preference) x
+"""
+
+LENGTH_OF_STAY_DISTRIBUTION_SQL = """
+SELECT stay_nights, count(*) AS reservation_count, count(*) / sum(count(*)) OVER () AS share
+FROM (SELECT CAST(datediff('day', arrival_date, departure_date) AS INTEGER) AS stay_nights
+      FROM reservations WHERE arrival_date IS NOT NULL) s
+WHERE stay_nights IS NOT NULL GROUP BY ALL
+"""
+
+GUEST_STAY_SUMMARY_SQL = """
+SELECT r.customer_id, count(*) AS reservation_count,
+       coalesce(sum(CASE WHEN datediff('day', arrival_date, departure_date) > 0
+                         THEN datediff('day', arrival_date, departure_date) END), 0) AS stay_nights,
+       min(arrival_date) AS first_arrival, max(arrival_date) AS last_arrival, any_value(p.name) AS name
+FROM reservations r LEFT JOIN (""" + LATEST_PROFILES_SQL + """) p ON r.customer_id = p.customer_id
+WHERE r.customer_id IS NOT NULL GROUP BY r.customer_id
+"""

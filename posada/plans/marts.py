@@ -147,3 +147,42 @@ def mart_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         MART_TABLES["mart_reservation_patterns"]: mart_reservation_patterns(spark, folder),
         MART_TABLES["mart_staff_occupancy"]: mart_staff_occupancy(spark, folder),
     }
+
+
+# DuckDB reference SQL (reads the shared tables of posada.reference_sql).
+MEAL_PREFERENCES_MART_SQL = "SELECT meal_preference FROM reservations"
+
+RESTAURANT_PERFORMANCE_SQL = """
+SELECT restaurant_id, CAST(sum(price) AS DOUBLE) / count(price) AS avg_price, count(*) AS menu_count,
+       count(*) FILTER (WHERE available) AS available_menu_count
+FROM menus_typed WHERE restaurant_id IS NOT NULL GROUP BY restaurant_id
+"""
+
+RESERVATION_PATTERNS_SQL = """
+SELECT r.*, CAST(datediff('day', arrival_date, departure_date) AS INTEGER) AS stay_nights,
+       count(*) OVER (PARTITION BY arrival_date) AS arrivals_that_day
+FROM reservations r WHERE arrival_date IS NOT NULL
+"""
+
+STAFF_OCCUPANCY_SQL = """
+SELECT c.hotel_id, h.employee_count, c.room_type, c.reservation_count
+FROM (SELECT hotel_id, room_type, count(*) AS reservation_count FROM located GROUP BY ALL) c
+JOIN (SELECT hotel_id, count(*) AS employee_count FROM staff_links GROUP BY ALL) h ON c.hotel_id = h.hotel_id
+"""
+
+AVG_MENU_PRICE_SQL = """
+SELECT restaurant_id, CAST(sum(price) AS DOUBLE) / count(price) AS avg_price FROM menus_typed GROUP BY ALL
+"""
+
+MENUS_PER_RESTAURANT_SQL = """
+SELECT restaurant_id, count(*) AS menu_count, count(*) FILTER (WHERE available) AS available_menu_count
+FROM menus_typed GROUP BY ALL
+"""
+
+ARRIVALS_PER_DATE_SQL = "SELECT arrival_date, count(*) AS arrivals_that_day FROM reservations GROUP BY ALL"
+
+EMPLOYEES_PER_HOTEL_SQL = "SELECT hotel_id, count(DISTINCT employee_id) AS employee_count FROM staff_links GROUP BY ALL"
+
+RESERVATIONS_PER_HOTEL_ROOM_TYPE_SQL = """
+SELECT hotel_id, room_type, count(*) AS reservation_count FROM located GROUP BY ALL
+"""

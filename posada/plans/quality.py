@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posada.plans.tables import HotelTables
+from posada.streaming.customers import DECODED_CUSTOMERS_SQL
 
 REFERENCE_KINDS = ("customer", "room", "restaurant")
 
@@ -122,3 +123,49 @@ def room_type_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def overlapping_room_bookings(spark: SparkSession, folder: str) -> DataFrame:
     return overlapping_bookings(HotelTables(spark, folder).reservations())
+
+
+# DuckDB reference SQL (reads the shared tables of posada.reference_sql).
+DUPLICATE_RESERVATIONS_SQL = """
+SELECT reservation_id, count(*) AS row_count,
+       count(DISTINCT (customer_id, arrival_date, departure_date, room_type, meal_preference, room_id,
+                       restaurant_id, dish_name)) AS version_count,
+       count(DISTINCT source_file) AS file_count
+FROM reservations GROUP BY reservation_id HAVING count(*) > 1
+"""
+
+ROOM_TYPE_MISMATCH_SQL = """
+SELECT DISTINCT r.reservation_id, r.room_id, r.room_type AS booked_type, o.room_type AS room_category
+FROM reservations r JOIN rooms o ON r.room_id = o.room_id
+WHERE r.room_type IS NOT NULL AND o.room_type IS NOT NULL AND r.room_type <> o.room_type
+"""
+
+OVERLAPPING_ROOM_BOOKINGS_SQL = """
+SELECT a.room_id, a.reservation_id AS reservation_a, b.reservation_id AS reservation_b,
+       CAST(datediff('day', greatest(a.arrival_date, b.arrival_date), least(a.departure_date, b.departure_date))
+            AS INTEGER) AS overlap_nights
+FROM (SELECT DISTINCT reservation_id, room_id, arrival_date, departure_date FROM reservations
+      WHERE reservation_id IS NOT NULL AND room_id IS NOT NULL AND arrival_date IS NOT NULL
+        AND departure_date > arrival_date) a
+JOIN (SELECT DISTINCT reservation_id, room_id, arrival_date, departure_date FROM reservations
+      WHERE reservation_id IS NOT NULL AND room_id IS NOT NULL AND arrival_date IS NOT NULL
+        AND departure_date > arrival_date) b ON a.room_id = b.room_id AND a.reservation_id < b.reservation_id
+ AND a.arrival_date < b.departure_date AND b.arrival_date < a.departure_date
+"""
+
+DANGLING_REFERENCES_SQL = """
+SELECT k.reference_kind, coalesce(sum(m.n), 0) AS reservation_count, count(m.id) AS distinct_ids
+FROM (VALUES ('customer'), ('room'), ('restaurant')) k(reference_kind)
+LEFT JOIN (
+  SELECT 'customer' AS kind, customer_id AS id, count(*) AS n FROM reservations
+  WHERE customer_id IS NOT NULL AND customer_id NOT IN (
+    SELECT customer_id FROM (""" + DECODED_CUSTOMERS_SQL + """) c WHERE customer_id IS NOT NULL) GROUP BY ALL
+  UNION ALL
+  SELECT 'room', room_id, count(*) FROM reservations
+  WHERE room_id IS NOT NULL AND room_id NOT IN (SELECT room_id FROM rooms WHERE room_id IS NOT NULL) GROUP BY ALL
+  UNION ALL
+  SELECT 'restaurant', restaurant_id, count(*) FROM reservations
+  WHERE restaurant_id IS NOT NULL AND restaurant_id NOT IN (SELECT id_restaurante FROM restaurantes) GROUP BY ALL
+) m ON k.reference_kind = m.kind
+GROUP BY k.reference_kind
+"""

@@ -58,3 +58,35 @@ def encode_customer_messages(customers: DataFrame) -> DataFrame:
                    F.col("address").alias("direccion"),
                    F.col("dietary_preference").alias("preferencias_alimenticias"))
     return customers.select(F.to_json(doc).alias("value"))
+
+
+# DuckDB reference SQL over the raw topic table ``clientes_stream``.
+DECODED_CUSTOMERS_SQL = r"""
+SELECT kafka_offset, kafka_timestamp,
+       CASE WHEN ok THEN CASE
+            WHEN json_type(doc, '$.id_cliente') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(doc, '$.id_cliente') AS BIGINT)
+            WHEN json_type(doc, '$.id_cliente') = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(doc, '$.id_cliente'), '[+-]?[0-9]+')
+              THEN TRY_CAST(json_extract_string(doc, '$.id_cliente') AS BIGINT) END END AS customer_id,
+       CASE WHEN ok THEN json_extract_string(doc, '$.nombre') END AS name,
+       CASE WHEN ok THEN json_extract_string(doc, '$.direccion') END AS address,
+       CASE WHEN ok THEN json_extract_string(doc, '$.preferencias_alimenticias') END AS dietary_preference
+FROM (SELECT *, CASE WHEN ok THEN value END AS doc FROM (
+      SELECT *, CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS ok
+      FROM clientes_stream) s0) s
+"""
+
+LATEST_PROFILES_SQL = r"""
+SELECT customer_id, m.name, m.address,
+       CASE lower(nfc_normalize(p))
+            WHEN 'ninguna' THEN 'Ninguna' WHEN 'vegetariano' THEN 'Vegetariano' WHEN 'vegano' THEN 'Vegano'
+            WHEN 'sin gluten' THEN 'Sin gluten' WHEN 'sin lácteos' THEN 'Sin lácteos' ELSE p END
+         AS dietary_preference,
+       m.kafka_offset AS last_offset, m.kafka_timestamp AS last_published
+FROM (SELECT customer_id, m,
+             regexp_replace(regexp_replace(m.dietary_preference, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g') AS p
+      FROM (SELECT customer_id, arg_max(d, kafka_offset) AS m
+            FROM (SELECT customer_id, kafka_offset, d FROM (""" + DECODED_CUSTOMERS_SQL + r""") d
+                  WHERE customer_id IS NOT NULL) x GROUP BY customer_id) y) z
+"""

@@ -81,3 +81,41 @@ def encode_menu_dish_messages(matches: DataFrame) -> DataFrame:
     p = F.struct(_text("dish_id").alias("platoID"), F.col("name").alias("nombre"),
                  F.col("ingredients").alias("ingredientes"), F.col("allergens").alias("alergenos"))
     return matches.select(F.to_json(F.struct(m.alias("m"), p.alias("p"))).alias("value"))
+
+
+# DuckDB reference SQL over the raw topic table ``menus_stream``.
+DECODED_MENU_DISHES_SQL = r"""
+SELECT kafka_offset,
+       CASE WHEN regexp_full_match(mi, '[+-]?[0-9]+') THEN TRY_CAST(mi AS BIGINT) END AS menu_id,
+       CASE WHEN regexp_full_match(mp, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(mp AS DECIMAL(10,2)) END AS price,
+       CASE lower(regexp_replace(ma, '^\s+|\s+$', '', 'g')) WHEN 'true' THEN true WHEN 'false' THEN false END AS available,
+       CASE WHEN regexp_full_match(mr, '[+-]?[0-9]+') THEN TRY_CAST(mr AS BIGINT) END AS restaurant_id,
+       CASE WHEN regexp_full_match(pi, '[+-]?[0-9]+') THEN TRY_CAST(pi AS BIGINT) END AS dish_id,
+       pn AS dish_name, pg AS ingredients, pa AS allergens
+FROM (SELECT kafka_offset,
+             CASE WHEN ok THEN json_extract_string(doc, '$.m.id_menu') END AS mi,
+             CASE WHEN ok THEN json_extract_string(doc, '$.m.precio') END AS mp,
+             CASE WHEN ok THEN json_extract_string(doc, '$.m.disponibilidad') END AS ma,
+             CASE WHEN ok THEN json_extract_string(doc, '$.m.id_restaurante') END AS mr,
+             CASE WHEN ok THEN json_extract_string(doc, '$.p.platoID') END AS pi,
+             CASE WHEN ok THEN json_extract_string(doc, '$.p.nombre') END AS pn,
+             CASE WHEN ok THEN json_extract_string(doc, '$.p.ingredientes') END AS pg,
+             CASE WHEN ok THEN json_extract_string(doc, '$.p.alergenos') END AS pa
+      FROM (SELECT *, CASE WHEN ok THEN value END AS doc FROM (
+            SELECT *, CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS ok
+            FROM menus_stream) s0) s) t
+"""
+
+LATEST_MENU_PRICES_SQL = """
+SELECT menu_id, m.price, m.available, m.restaurant_id, m.kafka_offset AS last_offset
+FROM (SELECT menu_id, arg_max(d, kafka_offset) AS m
+      FROM (SELECT menu_id, kafka_offset, d FROM (""" + DECODED_MENU_DISHES_SQL + """) d
+            WHERE menu_id IS NOT NULL) x GROUP BY menu_id) y
+"""
+
+MENU_PRICE_DRIFT_SQL = """
+SELECT f.menu_id, f.price AS file_price, s.price AS stream_price, f.available AS file_available,
+       s.available AS stream_available
+FROM menus_typed f JOIN (""" + LATEST_MENU_PRICES_SQL + """) s ON f.menu_id = s.menu_id
+WHERE f.price IS DISTINCT FROM s.price OR f.available IS DISTINCT FROM s.available
+"""
