@@ -90,3 +90,17 @@ FROM (SELECT customer_id, m,
             FROM (SELECT customer_id, kafka_offset, d FROM (""" + DECODED_CUSTOMERS_SQL + r""") d
                   WHERE customer_id IS NOT NULL) x GROUP BY customer_id) y) z
 """
+
+
+def load_customer_documents(spark, path: str) -> DataFrame:
+    """Customers from JSON array files (one array per file, read in parallel
+    across files) with the declared document schema; repeats stay repeated."""
+    from posada.sources.files import scan_json_arrays
+
+    docs = scan_json_arrays(spark, path, CUSTOMER_DOCUMENT_SCHEMA)
+    return docs.select(*customer_fields(F.struct(*docs.columns)))
+
+
+def append_customer_documents(spark, path: str, table: str) -> None:
+    """Append the documents under ``path`` to the customer table."""
+    load_customer_documents(spark, path).write.mode("append").parquet(table)
