@@ -9,9 +9,11 @@ streamed through its task rather than held in memory at once.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from posada.streaming.topics import run_available
 
+# The per-key functions below run in Python workers; shipping them by value
+# lets the jobs run even where this package is installed on the driver only.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # -- first occurrence of each message value ----------------------------------
 
 DEDUPE_OUTPUT = "kafka_offset long, kafka_timestamp timestamp, value string"
