@@ -30,7 +30,6 @@ from posada.functions.text import (
     canonical_room_type,
     parse_iso_date,
     parse_long,
-    strip_ws,
 )
 
 # Field labels of the seven lines after the header, in their required order.
@@ -44,7 +43,6 @@ FIELD_LABELS = (
     "ID Restaurante",
 )
 DISH_LABEL = "Plato"
-HEADER_PATTERN = r"^\*\*\* Reserva ([0-9]+) \*\*\*$"
 
 RESERVATION_COLUMNS = (
     "reservation_id", "customer_id", "arrival_date", "departure_date", "room_type",
@@ -57,51 +55,47 @@ RESERVATION_SCHEMA = (
 )
 
 
-def _block_lines(block: Column) -> Column:
-    """Non-blank lines of the block, each stripped of surrounding white space."""
-    return F.split(_normalised(block), "\n")
+# White space that ``strip_ws`` removes, for the cheaper character trim.
+_WS_CHARS = " \t\r\n\f\u000b"
 
-
-def _line(lines: Column, position: int) -> Column:
-    """1-based line of the array, NULL when absent."""
-    return F.try_element_at(lines, F.lit(position))
-
-
-def _value(lines: Column, position: int, label: str) -> Column:
-    """Text after ``label:`` on the given line, stripped."""
-    return strip_ws(F.substring(_line(lines, position), len(label) + 2, 1 << 30))
-
-
-# The whole valid layout over the normalised block (stripped lines, no blank lines).
+# The whole valid layout over the raw block: ``\n\s*`` before each label skips
+# the line break, any blank lines and the next line's leading white space, and
+# ``[^\n]*`` takes the rest of the line, trailing white space included.
 LAYOUT_PATTERN = (
-    r"^\*\*\* Reserva [0-9]+ \*\*\*"
-    + "".join(rf"\n{label}:[^\n]*" for label in FIELD_LABELS)
-    + rf"(\n{DISH_LABEL}:[^\n]*)?$"
+    r"\A\s*\*\*\* Reserva [0-9]+ \*\*\*[^\S\n]*"
+    + "".join(rf"\n\s*{label}:[^\n]*" for label in FIELD_LABELS)
+    + rf"(\n\s*{DISH_LABEL}:[^\n]*)?\s*\z"
 )
 
 
-def _normalised(block: Column) -> Column:
-    """The block with every line stripped and blank lines removed."""
-    stripped = F.regexp_replace(block, r"(?md)^[^\S\n]+|[^\S\n]+$", "")
-    return F.regexp_replace(F.regexp_replace(stripped, r"\n{2,}", "\n"), r"^\n|\n$", "")
+def _is_valid(block: Column) -> Column:
+    return F.coalesce(block.rlike(LAYOUT_PATTERN), F.lit(False))
 
 
-def _is_valid(block: Column) -> Column:
-    return F.coalesce(_normalised(block).rlike(LAYOUT_PATTERN), F.lit(False))
+def _field_values(block: Column) -> Column:
+    """Text after the first colon of every line, in order. On a valid block the
+    header has no colon, so these are the seven fields and the optional dish."""
+    return F.regexp_extract_all(block, F.lit(":([^\n]*)"), 1)
+
+
+def _value(values: Column, position: int) -> Column:
+    """0-based field value, stripped of surrounding white space."""
+    return F.trim(F.try_element_at(values, F.lit(position + 1)), F.lit(_WS_CHARS))
 
 
 def classify_blocks(blocks: DataFrame, text_col: str = "texto", file_col: str = "archivo") -> DataFrame:
-    """Every block with its validity flag and parsed fields (NULL when invalid).
-
-    Output: the reservation columns plus ``is_valid`` and ``block``."""
-    lines = F.col("_lines")
-    staged = blocks.select(
-        F.col(text_col).alias("block"), F.col(file_col).alias("source_file"),
-        _block_lines(F.col(text_col)).alias("_lines"),
-    ).withColumn("is_valid", _is_valid(F.col("block")))
-    v = {label: _value(lines, pos, label) for pos, label in enumerate(FIELD_LABELS, start=2)}
+    """Every block with its validity flag and parsed fields.
+
+    Output: the reservation columns plus ``is_valid`` and ``block``. Fields of
+    an invalid block are not meaningful. One regular expression checks the
+    layout and one more pulls out all field values, so each block is scanned
+    a fixed, small number of times."""
+    staged = blocks.select(F.col(text_col).alias("block"), F.col(file_col).alias("source_file"))
+    values = _field_values(F.col("block"))
+    v = {label: _value(values, i) for i, label in enumerate(FIELD_LABELS)}
     return staged.select(
-        F.regexp_extract(_line(lines, 1), HEADER_PATTERN, 1).try_cast("bigint").alias("reservation_id"),
+        F.regexp_extract(F.col("block"), r"\*\*\* Reserva ([0-9]+) \*\*\*", 1).try_cast("bigint")
+        .alias("reservation_id"),
         parse_long(v["ID Cliente"]).alias("customer_id"),
         parse_iso_date(v["Fecha Llegada"]).alias("arrival_date"),
         parse_iso_date(v["Fecha Salida"]).alias("departure_date"),
@@ -109,16 +103,15 @@ def classify_blocks(blocks: DataFrame, text_col: str = "texto", file_col: str =
         canonical_meal_preference(v["Preferencias Comida"]).alias("meal_preference"),
         parse_long(v["Id Habitacion"]).alias("room_id"),
         parse_long(v["ID Restaurante"]).alias("restaurant_id"),
-        F.when(F.size(lines) == 9, _value(lines, 9, DISH_LABEL)).alias("dish_name"),
-        "source_file", "is_valid", "block",
+        F.when(F.size(values) == 8, _value(values, 7)).alias("dish_name"),
+        "source_file", _is_valid(F.col("block")).alias("is_valid"), "block",
     )
 
 
 def parse_reservation_blocks(blocks: DataFrame, text_col: str = "texto", file_col: str = "archivo") -> DataFrame:
     """Typed reservations, one per valid block; repeated blocks stay repeated."""
-    return (classify_blocks(blocks, text_col, file_col)
-            .filter("is_valid")
-            .select(*RESERVATION_COLUMNS))
+    valid = blocks.filter(_is_valid(F.col(text_col)))
+    return classify_blocks(valid, text_col, file_col).select(*RESERVATION_COLUMNS)
 
 
 def reservation_block_rejects(blocks: DataFrame, text_col: str = "texto", file_col: str = "archivo") -> DataFrame:
