@@ -83,19 +83,26 @@ def _value(values: Column, position: int) -> Column:
     return F.trim(F.try_element_at(values, F.lit(position + 1)), F.lit(_WS_CHARS))
 
 
-def classify_blocks(blocks: DataFrame, text_col: str = "texto", file_col: str = "archivo") -> DataFrame:
-    """Every block with its validity flag and parsed fields.
-
-    Output: the reservation columns plus ``is_valid`` and ``block``. Fields of
-    an invalid block are not meaningful. One regular expression checks the
-    layout and one more pulls out all field values, so each block is scanned
-    a fixed, small number of times."""
-    staged = blocks.select(F.col(text_col).alias("block"), F.col(file_col).alias("source_file"))
-    values = _field_values(F.col("block"))
+def _scan_blocks(blocks: DataFrame, text_col: str, file_col: str) -> DataFrame:
+    """One pass of the two regular expressions per block.
+
+    The results come out of a one-row ``inline`` generator. Filters written
+    later on parsed columns can then only run after this step, so they never
+    re-run the expressions (nor run them in an earlier, narrower stage)."""
+    text = F.col(text_col)
+    scanned = F.struct(
+        F.regexp_extract(text, r"\*\*\* Reserva ([0-9]+) \*\*\*", 1).alias("_header"),
+        _field_values(text).alias("_values"),
+        _is_valid(text).alias("is_valid"))
+    return blocks.select(F.col(text_col).alias("block"), F.col(file_col).alias("source_file"),
+                         F.inline(F.array(scanned)))
+
+
+def _typed(scanned: DataFrame) -> DataFrame:
+    values = F.col("_values")
     v = {label: _value(values, i) for i, label in enumerate(FIELD_LABELS)}
-    return staged.select(
-        F.regexp_extract(F.col("block"), r"\*\*\* Reserva ([0-9]+) \*\*\*", 1).try_cast("bigint")
-        .alias("reservation_id"),
+    return scanned.select(
+        F.col("_header").try_cast("bigint").alias("reservation_id"),
         parse_long(v["ID Cliente"]).alias("customer_id"),
         parse_iso_date(v["Fecha Llegada"]).alias("arrival_date"),
         parse_iso_date(v["Fecha Salida"]).alias("departure_date"),
@@ -104,14 +111,24 @@ def classify_blocks(blocks: DataFrame, text_col: str = "texto", file_col: str =
         parse_long(v["Id Habitacion"]).alias("room_id"),
         parse_long(v["ID Restaurante"]).alias("restaurant_id"),
         F.when(F.size(values) == 8, _value(values, 7)).alias("dish_name"),
-        "source_file", _is_valid(F.col("block")).alias("is_valid"), "block",
+        "source_file", "is_valid", "block",
     )
 
 
+def classify_blocks(blocks: DataFrame, text_col: str = "texto", file_col: str = "archivo") -> DataFrame:
+    """Every block with its validity flag and parsed fields.
+
+    Output: the reservation columns plus ``is_valid`` and ``block``. Fields of
+    an invalid block are not meaningful. One regular expression checks the
+    layout and one more pulls out all field values, so each block is scanned
+    a fixed, small number of times."""
+    return _typed(_scan_blocks(blocks, text_col, file_col))
+
+
 def parse_reservation_blocks(blocks: DataFrame, text_col: str = "texto", file_col: str = "archivo") -> DataFrame:
     """Typed reservations, one per valid block; repeated blocks stay repeated."""
-    valid = blocks.filter(_is_valid(F.col(text_col)))
-    return classify_blocks(valid, text_col, file_col).select(*RESERVATION_COLUMNS)
+    scanned = _scan_blocks(blocks, text_col, file_col).filter("is_valid")
+    return _typed(scanned).select(*RESERVATION_COLUMNS)
 
 
 def reservation_block_rejects(blocks: DataFrame, text_col: str = "texto", file_col: str = "archivo") -> DataFrame:

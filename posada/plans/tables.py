@@ -21,11 +21,23 @@ class HotelTables:
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.folder, table)
 
+    def reservation_blocks(self) -> DataFrame:
+        """The raw text blocks, spread over every core when the scan is
+        narrower than the cluster. Parsing is the costliest step per row; a
+        table stored in a few large row groups would otherwise parse on a few
+        cores. A large table already has more splits than cores, and then
+        nothing changes."""
+        blocks = self.raw("reservas_texto")
+        cores = self.spark.sparkContext.defaultParallelism
+        if blocks.rdd.getNumPartitions() < cores:
+            blocks = blocks.repartition(cores)
+        return blocks
+
     def reservations(self) -> DataFrame:
-        return parse_reservation_blocks(self.raw("reservas_texto"))
+        return parse_reservation_blocks(self.reservation_blocks())
 
     def reservation_rejects(self) -> DataFrame:
-        return reservation_block_rejects(self.raw("reservas_texto"))
+        return reservation_block_rejects(self.reservation_blocks())
 
     def rooms(self) -> DataFrame:
         return entities.typed_rooms(self.raw("habitaciones"))
