@@ -124,5 +124,23 @@ def append_staff(employees: DataFrame, url: str, table: str, properties: dict) -
 
 
 def transformation_view_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """All fifteen projections in one result: view name and row as JSON."""
-    return as_json_rows(transformation_views(spark, folder), "view")
+    """All fifteen projections in one result: view name and row as JSON.
+
+    Views over the same source are produced together: one scan of the source
+    emits one (view, row) pair per view through a small ``explode``, so the
+    reservations are parsed once for their five views, not five times."""
+    t = HotelTables(spark, folder)
+    sources = {
+        "reservations": t.reservations(), "menus": t.menus(), "rooms": t.rooms(), "dishes": t.dishes(),
+        "staff_links": marts.link_employees(spark, folder), "located": marts.link_reservations(spark, folder),
+    }
+    parts = []
+    for src, df in sources.items():
+        views = [(name, cols) for name, s_, cols in VIEW_DEFINITIONS if s_ == src]
+        pairs = F.array(*[F.struct(F.lit(name).alias("view"), F.to_json(F.struct(*cols)).alias("row"))
+                          for name, cols in views])
+        parts.append(df.select(F.explode(pairs).alias("p")).select("p.view", "p.row"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
