@@ -10,7 +10,7 @@ from posada.operators import lines as ln
 from posada.operators import reservations as rs
 from posada.operators import serial as sr
 from posada.plans import analytics as an
-from posada.plans import ingest, kpis, marts, quality
+from posada.plans import ingest, kpis, marts, operations, quality
 from posada.reference_sql import with_shared_tables as w
 from posada.streaming import customers as cu
 from posada.streaming import menus as mn
@@ -68,6 +68,9 @@ CASES = [
     (quality.room_type_mismatch, w(quality.ROOM_TYPE_MISMATCH_SQL)),
     (quality.dangling_reference_report, w(quality.DANGLING_REFERENCES_SQL)),
     (quality.duplicate_reservation_report, w(quality.DUPLICATE_RESERVATIONS_SQL)),
+    (operations.staff_by_position, w(operations.STAFF_BY_POSITION_SQL)),
+    (operations.allergen_exposure_by_restaurant, w(operations.ALLERGEN_EXPOSURE_SQL)),
+    (operations.repeat_guest_rate, w(operations.REPEAT_GUEST_RATE_SQL)),
 ]
 
 
