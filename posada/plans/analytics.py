@@ -186,8 +186,9 @@ def dish_popularity_extremes(spark: SparkSession, folder: str) -> DataFrame:
     names = t.dishes().filter(F.col("name").isNotNull()).select("name").distinct()
     counted = (names.join(listing_counts(_matches(t)), "name", "left")
                .select("name", F.coalesce("listing_count", F.lit(0)).cast("bigint").alias("listing_count")))
-    most = counted.agg(F.max("listing_count")).scalar()
-    least = counted.agg(F.min("listing_count")).scalar()
+    bounds = counted.agg(F.struct(F.max("listing_count").alias("most"),
+                                  F.min("listing_count").alias("least"))).scalar()
+    most, least = bounds["most"], bounds["least"]
     return (counted.filter((F.col("listing_count") == most) | (F.col("listing_count") == least))
             .select("name", "listing_count",
                     (F.col("listing_count") == most).alias("is_most"),

@@ -3,12 +3,13 @@ preference lift per restaurant and the stay-length distribution."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from posada.functions.dates import days_in_month, month_start
 from posada.plans import marts
 from posada.plans.tables import HotelTables
+from posada.session import checkpoint_root
 from posada.streaming.customers import LATEST_PROFILES_SQL
 
 
@@ -67,25 +68,32 @@ def guest_summary(reservations: DataFrame, profiles: DataFrame) -> DataFrame:
 def preference_lift(reservations: DataFrame) -> DataFrame:
     """Share and lift of each preference at each restaurant: lift is
     n_rp * n / (n_r * n_p). Margins come from the (restaurant, preference)
-    counts, and the grand total is a scalar subquery."""
+    counts, which are checkpointed once (a small table: restaurants times
+    preferences) so the three uses read it instead of re-reading the
+    reservations. The grand total is a window over the per-preference margin,
+    one row per preference value."""
     base = reservations.filter(F.col("restaurant_id").isNotNull() & F.col("meal_preference").isNotNull())
-    cells = base.groupBy("restaurant_id", "meal_preference").agg(_count().alias("reservation_count"))
+    checkpoint_root(reservations.sparkSession)
+    cells = base.groupBy("restaurant_id", "meal_preference").agg(_count().alias("reservation_count")).checkpoint()
     by_restaurant = cells.groupBy("restaurant_id").agg(F.sum("reservation_count").alias("n_r"))
-    by_preference = cells.groupBy("meal_preference").agg(F.sum("reservation_count").alias("n_p"))
-    total = cells.agg(F.sum("reservation_count")).scalar()
+    by_preference = (cells.groupBy("meal_preference").agg(F.sum("reservation_count").alias("n_p"))
+                     .withColumn("n", F.sum("n_p").over(Window.partitionBy())))
     return (cells.join(by_restaurant, "restaurant_id").join(by_preference, "meal_preference")
             .select("restaurant_id", "meal_preference", "reservation_count",
                     (F.col("reservation_count") / F.col("n_r")).alias("share"),
-                    (F.col("reservation_count").cast("double") * total
+                    (F.col("reservation_count").cast("double") * F.col("n")
                      / (F.col("n_r").cast("double") * F.col("n_p"))).alias("lift")))
 
 
 def stay_length_distribution(patterns: DataFrame) -> DataFrame:
+    """Reservations per stay length and their share. The total is a window over
+    the per-length counts, one row per distinct length (a few hundred at most
+    for real stays), so the reservations are read once."""
     stays = patterns.filter(F.col("stay_nights").isNotNull())
     counts = stays.groupBy("stay_nights").agg(_count().alias("reservation_count"))
-    total = counts.agg(F.sum("reservation_count")).scalar()
     return counts.select("stay_nights", "reservation_count",
-                         (F.col("reservation_count") / total).alias("share"))
+                         (F.col("reservation_count") / F.sum("reservation_count").over(Window.partitionBy()))
+                         .alias("share"))
 
 
 # Queries over a folder of raw tables ---------------------------------------

@@ -26,11 +26,12 @@ class HotelTables:
         narrower than the cluster. Parsing is the costliest step per row; a
         table stored in a few large row groups would otherwise parse on a few
         cores. A large table already has more splits than cores, and then
-        nothing changes."""
+        nothing changes. Blocks are hash-partitioned on their text, which,
+        unlike round-robin, needs no sort to stay deterministic on retry."""
         blocks = self.raw("reservas_texto")
         cores = self.spark.sparkContext.defaultParallelism
         if blocks.rdd.getNumPartitions() < cores:
-            blocks = blocks.repartition(cores)
+            blocks = blocks.repartition(cores, "texto")
         return blocks
 
     def reservations(self) -> DataFrame:
