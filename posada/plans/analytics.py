@@ -88,12 +88,12 @@ def menu_availability_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def avg_stay_length(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.mart_reservation_patterns(spark, folder).agg(
+    return marts.dated_reservation_stays(spark, folder).agg(
         F.avg(F.col("stay_nights").cast("double")).alias("avg_stay_nights"))
 
 
 def peak_arrival_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return (marts.mart_reservation_patterns(spark, folder)
+    return (marts.dated_reservation_stays(spark, folder)
             .groupBy("arrival_date").agg(_count().alias("reservation_count"))
             .orderBy(F.desc("reservation_count"), F.asc("arrival_date")))
 

@@ -35,7 +35,7 @@ def approx_rate_quartiles_by_hotel(spark: SparkSession, folder: str) -> DataFram
 
 
 def approx_stay_length_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    stays = marts.mart_reservation_patterns(spark, folder).filter(F.col("stay_nights") > 0)
+    stays = marts.dated_reservation_stays(spark, folder).filter(F.col("stay_nights") > 0)
     q = F.percentile_approx("stay_nights", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (stays.agg(F.count(F.lit(1)).alias("stays"), q.alias("q"))
             .select("stays", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(("p50", "p90", "p99"))]))

@@ -115,7 +115,7 @@ def preference_restaurant_lift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def length_of_stay_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return stay_length_distribution(marts.mart_reservation_patterns(spark, folder))
+    return stay_length_distribution(marts.dated_reservation_stays(spark, folder))
 
 
 # DuckDB reference SQL (reads the shared tables of posada.reference_sql).

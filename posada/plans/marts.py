@@ -55,6 +55,16 @@ def arrivals_by_date(reservations: DataFrame) -> DataFrame:
     return reservations.groupBy("arrival_date").agg(F.count(F.lit(1)).alias("arrivals_that_day"))
 
 
+def dated_stays(reservations: DataFrame) -> DataFrame:
+    """The rows of the reservation patterns mart without ``arrivals_that_day``:
+    every dated reservation with its stay length. The mart's join to the daily
+    counts keeps every dated row exactly once, so questions that only need
+    stay lengths or dates read this and skip that join (and its second pass
+    over the reservations)."""
+    return (reservations.filter(F.col("arrival_date").isNotNull())
+            .withColumn("stay_nights", stay_nights(F.col("arrival_date"), F.col("departure_date"))))
+
+
 def reservation_patterns(reservations: DataFrame) -> DataFrame:
     """Dated reservations with their stay length and that day's arrivals.
 
@@ -106,6 +116,10 @@ def mart_reservation_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return reservation_patterns(HotelTables(spark, folder).reservations())
 
 
+def dated_reservation_stays(spark: SparkSession, folder: str) -> DataFrame:
+    return dated_stays(HotelTables(spark, folder).reservations())
+
+
 def mart_staff_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     t = HotelTables(spark, folder)
     return staff_occupancy(reservations_by_hotel_room_type(_located(t)), employees_by_hotel(_staff_links(t)))
