@@ -123,3 +123,18 @@ def test_menu_dish_decoding_reads_strings_and_bare_values(spark):
     assert (rows[1].menu_id, str(rows[1].price), rows[1].available, rows[1].dish_id) == (1, "12.50", True, None)
     assert (rows[2].menu_id, rows[2].price, rows[2].available, rows[2].dish_id) == (2, None, None, None)
     assert all(getattr(rows[3], c) is None for c in ("menu_id", "price", "dish_id", "dish_name"))
+
+
+def test_latest_row_upsert_is_idempotent(spark, workdir):
+    topic, table = os.path.join(workdir, "topic"), os.path.join(workdir, "latest")
+    write_topic(spark, topic, MESSAGES)
+
+    def run(checkpoint):
+        rows = decode_customer_messages(subscribe(spark, "t", location=topic)).filter(
+            F.col("customer_id").isNotNull()).select("customer_id", "name", "kafka_offset")
+        stateful.upsert_latest(rows, "customer_id", "kafka_offset", table, os.path.join(workdir, checkpoint))
+        return sorted(tuple(r) for r in stateful.read_latest(spark, table, "customer_id", "kafka_offset").collect())
+
+    first = run("ckpt1")
+    assert first == [(1, "Guest B", 4), (2, "Guest", 1), (44, None, 6)]
+    assert run("ckpt2") == first
