@@ -48,11 +48,6 @@ RESERVATION_COLUMNS = (
     "reservation_id", "customer_id", "arrival_date", "departure_date", "room_type",
     "meal_preference", "room_id", "restaurant_id", "dish_name", "source_file",
 )
-RESERVATION_SCHEMA = (
-    "reservation_id bigint, customer_id bigint, arrival_date date, departure_date date, "
-    "room_type string, meal_preference string, room_id bigint, restaurant_id bigint, "
-    "dish_name string, source_file string"
-)
 
 
 # White space that ``strip_ws`` removes, for the cheaper character trim.

@@ -64,3 +64,13 @@ def test_cooccurrence_matches_brute_force(spark, small_dir):
             expected[(a, b)] += 1
     got = {(r.name_a, r.name_b): r.menu_count for r in dish_cooccurrence(matches).collect()}
     assert got == dict(expected)
+
+
+def test_dropped_relations_are_counted(spark):
+    from posada.operators.graph import build_graph, dropped_relation_count
+
+    rel = spark.createDataFrame([(1, 1), (1, 1), (2, 9), (9, 1)], "menu_id long, dish_id long")
+    menus = spark.createDataFrame([(1,), (2,)], "menu_id long")
+    dishes = spark.createDataFrame([(1,)], "dish_id long")
+    g = build_graph(rel, menus, dishes)
+    assert dropped_relation_count(rel, g.edges) == 2

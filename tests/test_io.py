@@ -75,3 +75,18 @@ def test_database_append_twice_and_parallel_read(spark, workdir):
     assert len(counts) == 40 and {r.n for r in counts} == {2}
     write_table(df, url, "EMPLOYEES", "overwrite", props)
     assert spark.read.jdbc(url, "EMPLOYEES", properties=props).count() == 40
+
+
+def test_json_lines_round_trip_and_inferred_csv(spark, workdir):
+    from posada.functions.lists import encode_json_rows
+    from posada.sources.files import scan_csv_inferred, scan_json_lines
+
+    df = spark.createDataFrame([(1, "a", 2.5), (2, None, None)], "id long, tag string, score double")
+    write_snapshot(df, os.path.join(workdir, "rows_json"), "json")
+    back = scan_json_lines(spark, os.path.join(workdir, "rows_json"), "id long, tag string, score double")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    encoded = sorted(r.value for r in encode_json_rows(df).collect())
+    assert encoded == ['{"id":1,"tag":"a","score":2.5}', '{"id":2}']
+    write_snapshot(df.fillna({"tag": "x", "score": 0.0}), os.path.join(workdir, "rows_csv"), "csv")
+    inferred = scan_csv_inferred(spark, os.path.join(workdir, "rows_csv"))
+    assert dict(inferred.dtypes) == {"id": "int", "tag": "string", "score": "double"}
