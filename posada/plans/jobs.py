@@ -63,10 +63,19 @@ def as_json_rows(named: dict[str, DataFrame], label: str) -> DataFrame:
     return out
 
 
-def load_marts(spark: SparkSession, folder: str, url: str, properties: dict) -> dict[str, DataFrame]:
+def load_marts(spark: SparkSession, folder: str, url: str, properties: dict,
+               landed_reservations: str | None = None) -> dict[str, DataFrame]:
     """Build the four marts and replace their tables in the reporting
-    database; returns the marts keyed by table name."""
-    built = marts.mart_tables(spark, folder)
+    database; returns the marts keyed by table name.
+
+    With ``landed_reservations`` the reservation text is parsed once and
+    landed there as Parquet, and every mart reads that typed table, so the
+    costliest step runs once rather than once per mart."""
+    reservations = None
+    if landed_reservations:
+        write_snapshot(HotelTables(spark, folder).reservations(), landed_reservations)
+        reservations = spark.read.parquet(landed_reservations)
+    built = marts.mart_tables(spark, folder, reservations)
     for table, df in built.items():
         jdbc.write_table(df, url, table, "overwrite", properties)
     return built

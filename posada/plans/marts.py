@@ -153,13 +153,19 @@ def link_reservations(spark: SparkSession, folder: str) -> DataFrame:
     return _located(HotelTables(spark, folder))
 
 
-def mart_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """All four marts keyed by their reporting-database table name."""
+def mart_tables(spark: SparkSession, folder: str, reservations: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All four marts keyed by their reporting-database table name. Pass
+    already-parsed ``reservations`` (for example the landed table) to build
+    every mart from them instead of parsing the raw text for each mart."""
+    t = HotelTables(spark, folder)
+    res = reservations if reservations is not None else t.reservations()
+    located = link_reservations_to_hotels(res, t.rooms())
     return {
-        MART_TABLES["mart_meal_preferences"]: mart_meal_preferences(spark, folder),
-        MART_TABLES["mart_restaurant_performance"]: mart_restaurant_performance(spark, folder),
-        MART_TABLES["mart_reservation_patterns"]: mart_reservation_patterns(spark, folder),
-        MART_TABLES["mart_staff_occupancy"]: mart_staff_occupancy(spark, folder),
+        MART_TABLES["mart_meal_preferences"]: res.select("meal_preference"),
+        MART_TABLES["mart_restaurant_performance"]: restaurant_performance(t.menus()),
+        MART_TABLES["mart_reservation_patterns"]: reservation_patterns(res),
+        MART_TABLES["mart_staff_occupancy"]: staff_occupancy(reservations_by_hotel_room_type(located),
+                                                             employees_by_hotel(_staff_links(t))),
     }
 
 
