@@ -69,6 +69,26 @@ def repeat_guest_rate(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("repeat_share", F.col("repeat_guests") / F.col("guests")))
 
 
+def restaurant_demand_vs_menus(spark: SparkSession, folder: str) -> DataFrame:
+    """Per restaurant and arrival month: reservations naming the restaurant,
+    its available menus, and reservations per available menu (NULL when it
+    has none), to spot kitchens short of offer in busy months. Reservations
+    are counted per (restaurant, month) before meeting the one-row-per-
+    restaurant menu counts."""
+    t = HotelTables(spark, folder)
+    demand = (t.reservations().filter(F.col("restaurant_id").isNotNull() & F.col("arrival_date").isNotNull())
+              .groupBy("restaurant_id", F.trunc("arrival_date", "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("reservation_count")))
+    offer = (t.menus().filter(F.col("restaurant_id").isNotNull()).groupBy("restaurant_id")
+             .agg(F.count_if(F.coalesce(F.col("available"), F.lit(False))).alias("available_menus")))
+    joined = demand.join(offer, "restaurant_id", "left").withColumn(
+        "available_menus", F.coalesce(F.col("available_menus"), F.lit(0)).cast("bigint"))
+    return joined.select("restaurant_id", "month", "reservation_count", "available_menus",
+                         F.when(F.col("available_menus") > 0,
+                                F.col("reservation_count") / F.col("available_menus"))
+                         .alias("reservations_per_menu"))
+
+
 # DuckDB reference SQL (reads the shared tables of posada.reference_sql).
 STAFF_BY_POSITION_SQL = r"""
 SELECT l.hotel_id,
@@ -102,3 +122,13 @@ FROM (SELECT CAST(year(arrival_date) AS INTEGER) AS arrival_year, customer_id, c
       FROM reservations WHERE customer_id IS NOT NULL AND arrival_date IS NOT NULL GROUP BY 1, 2) g
 GROUP BY 1
 """
+
+RESTAURANT_DEMAND_VS_MENUS_SQL = """
+SELECT d.restaurant_id, d.month, d.reservation_count, coalesce(o.available_menus, 0) AS available_menus,
+       CASE WHEN coalesce(o.available_menus, 0) > 0 THEN d.reservation_count / o.available_menus END
+         AS reservations_per_menu
+FROM (SELECT restaurant_id, CAST(date_trunc('month', arrival_date) AS DATE) AS month, count(*) AS reservation_count
+      FROM reservations WHERE restaurant_id IS NOT NULL AND arrival_date IS NOT NULL GROUP BY 1, 2) d
+LEFT JOIN (SELECT restaurant_id, count(*) FILTER (WHERE available) AS available_menus
+           FROM menus_typed WHERE restaurant_id IS NOT NULL GROUP BY 1) o ON d.restaurant_id = o.restaurant_id
+"""

@@ -71,6 +71,7 @@ CASES = [
     (operations.staff_by_position, w(operations.STAFF_BY_POSITION_SQL)),
     (operations.allergen_exposure_by_restaurant, w(operations.ALLERGEN_EXPOSURE_SQL)),
     (operations.repeat_guest_rate, w(operations.REPEAT_GUEST_RATE_SQL)),
+    (operations.restaurant_demand_vs_menus, w(operations.RESTAURANT_DEMAND_VS_MENUS_SQL)),
 ]
 
 
