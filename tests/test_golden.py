@@ -120,3 +120,23 @@ def test_availability(spark, golden):
     assert sorted(rows(analytics.availability_discrepancies(spark, golden))) == [
         (1, 10, "ok"), (2, 10, "dish_unavailable"), (3, 10, "dish_not_offered"), (4, 20, "no_available_menu"),
         (5, 30, "no_menu")]
+
+
+def test_negative_stays_count_in_the_mean_only(spark, tmp_path):
+    """A departure before arrival is a negative stay: kept by the mean,
+    ignored by nightly occupancy and booked revenue."""
+    folder = str(tmp_path)
+    rows = [(1, 1, "2024-03-10", "2024-03-12", "Deluxe", "Vegano", 101, 10, None),
+            (2, 2, "2024-03-10", "2024-03-07", "Deluxe", "Vegano", 101, 10, None)]
+    spark.createDataFrame([("reservas_2024-03.txt", block(r)) for r in rows], "archivo string, texto string") \
+        .write.parquet(os.path.join(folder, "reservas_texto.parquet"))
+    spark.createDataFrame([(101, "Deluxe", Decimal(100), 1)],
+                          "numero_habitacion bigint, categoria string, tarifa_por_noche decimal(10,2), id_hotel bigint") \
+        .write.parquet(os.path.join(folder, "habitaciones.parquet"))
+    assert rows_of(analytics.avg_stay_length(spark, folder)) == [(-0.5,)]
+    assert rows_of(analytics.nightly_occupancy(spark, folder)) == [(D(2024, 3, 10), 1), (D(2024, 3, 11), 1)]
+    assert [(h, float(v)) for h, v in rows_of(analytics.booked_revenue(spark, folder))] == [(1, 200.0)]
+
+
+def rows_of(df):
+    return [tuple(r) for r in df.collect()]

@@ -138,3 +138,13 @@ def test_latest_row_upsert_is_idempotent(spark, workdir):
     first = run("ckpt1")
     assert first == [(1, "Guest B", 4), (2, "Guest", 1), (44, None, 6)]
     assert run("ckpt2") == first
+
+
+def test_checkpoint_must_live_apart_from_output(spark, workdir):
+    import pytest
+
+    topic = os.path.join(workdir, "topic")
+    write_topic(spark, topic, MESSAGES[:1])
+    with pytest.raises(ValueError):
+        append_to_parquet(subscribe(spark, "t", location=topic), os.path.join(workdir, "same"),
+                          os.path.join(workdir, "same"))
