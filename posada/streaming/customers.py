@@ -31,10 +31,11 @@ def customer_fields(doc: F.Column) -> list[F.Column]:
 def decode_customer_messages(messages: DataFrame) -> DataFrame:
     """kafka_offset, kafka_timestamp plus the four customer columns. Extra
     fields are ignored; text that is not a JSON object gives NULL columns and
-    the row is kept."""
-    doc = F.from_json(F.col("value"), CUSTOMER_DOCUMENT_SCHEMA)
-    return messages.select("kafka_offset", "kafka_timestamp", doc.alias("_doc")).select(
-        "kafka_offset", *customer_fields(F.col("_doc")), "kafka_timestamp")
+    the row is kept. The JSON is parsed inside a one-row generator, so a
+    later filter on a decoded column cannot re-parse it per condition."""
+    doc = F.struct(F.from_json(F.col("value"), CUSTOMER_DOCUMENT_SCHEMA).alias("_doc"))
+    parsed = messages.select("kafka_offset", "kafka_timestamp", F.inline(F.array(doc)))
+    return parsed.select("kafka_offset", *customer_fields(F.col("_doc")), "kafka_timestamp")
 
 
 def latest_profiles(decoded: DataFrame) -> DataFrame:
