@@ -1,5 +1,5 @@
-"""Counting raw comma-separated export lines by one field, as the legacy
-map-reduce job counted bookings per date."""
+"""Counting raw comma-separated booking export lines by one field (the
+arrival date), a map-and-combine count expressed as one aggregation."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ def count_by_field(lines: DataFrame, column: str = "linea", index: int = 2) -> D
     Trailing commas are removed first, so ``a,b,`` has two fields and is
     skipped, while ``a,b,,d`` counts under the empty string. Quotes and
     headers get no special treatment. The split and count stay in one stage
-    with a map-side combine, like the job's combiner."""
+    with a map-side combine before the shuffle."""
     fields = F.split(F.regexp_replace(F.col(column), ",+$", ""), ",")
     return (lines.select(F.get(fields, index).alias("field"))
             .filter(F.col("field").isNotNull())

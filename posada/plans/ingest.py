@@ -1,5 +1,5 @@
 """Ingestion queries: typed entity tables, reservation parsing outputs, graph
-loading and matching, serial keys and the legacy line count."""
+loading and matching, serial keys and the export line count per date."""
 
 from __future__ import annotations
 
