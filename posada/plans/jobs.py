@@ -153,3 +153,22 @@ def transformation_view_rows(spark: SparkSession, folder: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def load_menu_dish_graph(spark: SparkSession, folder: str, lake: str) -> DataFrame:
+    """Write the graph's menu and dish vertices (one per typed row) and its
+    resolved edges under ``lake``, replacing earlier versions, and report the
+    rows written plus the relations dropped for a missing end."""
+    from posada.operators.graph import build_graph
+
+    t = HotelTables(spark, folder)
+    relations = t.relations()
+    graph = build_graph(relations, t.menus(), t.dishes())
+    parts = {"menus": graph.menus, "dishes": graph.dishes, "menu_dishes": graph.edges}
+    counts = []
+    for name, df in parts.items():
+        path = f"{lake.rstrip('/')}/{name}"
+        write_snapshot(df, path)
+        counts.append((name, spark.read.parquet(path).count()))
+    counts.append(("dropped_relations", relations.count() - dict(counts)["menu_dishes"]))
+    return spark.createDataFrame(counts, "item string, row_count bigint")

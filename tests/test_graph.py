@@ -74,3 +74,13 @@ def test_dropped_relations_are_counted(spark):
     dishes = spark.createDataFrame([(1,)], "dish_id long")
     g = build_graph(rel, menus, dishes)
     assert dropped_relation_count(rel, g.edges) == 2
+
+
+def test_graph_load_reports_dropped_relations(spark, small_dir, workdir):
+    from posada.plans.jobs import load_menu_dish_graph
+
+    report = {r.item: r.row_count for r in load_menu_dish_graph(spark, small_dir, workdir).collect()}
+    edges = ingest.resolve_menu_dish_edges(spark, small_dir).count()
+    relations = spark.read.parquet(f"{small_dir}/relaciones.parquet").count()
+    assert report["menu_dishes"] == edges and report["dropped_relations"] == relations - edges
+    assert report["menus"] == ingest.typed_menus(spark, small_dir).count()
