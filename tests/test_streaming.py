@@ -148,3 +148,21 @@ def test_checkpoint_must_live_apart_from_output(spark, workdir):
     with pytest.raises(ValueError):
         append_to_parquet(subscribe(spark, "t", location=topic), os.path.join(workdir, "same"),
                           os.path.join(workdir, "same"))
+
+
+def test_profile_upsert_inserts_replaces_and_is_idempotent(spark, workdir):
+    from posada.streaming.customers import read_current_profiles, upsert_profiles
+
+    table = os.path.join(workdir, "customers")
+
+    def msgs(rows):
+        return decode_customer_messages(spark.createDataFrame([(o, 0, ts, v) for o, v, ts in rows], TOPIC_SCHEMA))
+
+    upsert_profiles(spark, msgs(MESSAGES[:3]), table)
+    first = {r.customer_id: (r.name, r.last_offset) for r in read_current_profiles(spark, table).collect()}
+    assert first == {1: ("Guest", 2), 2: ("Guest", 1)}
+    upsert_profiles(spark, msgs(MESSAGES[:3]), table)
+    assert {r.customer_id: (r.name, r.last_offset) for r in read_current_profiles(spark, table).collect()} == first
+    upsert_profiles(spark, msgs(MESSAGES[3:]), table)
+    after = {r.customer_id: (r.name, r.last_offset) for r in read_current_profiles(spark, table).collect()}
+    assert after == {1: ("Guest B", 4), 2: ("Guest", 1), 44: (None, 6)}
