@@ -129,9 +129,9 @@ def upsert_profiles(spark, decoded: DataFrame, table: str) -> int:
     incoming = latest_profiles(decoded)
     try:
         versions = spark.read.parquet(_versions_root(table))
-        newest = versions.agg(F.max("version")).scalar()
+        newest = versions.agg(F.max("version")).first()[0]
         current = versions.filter(F.col("version") == newest).drop("version")
-        version = newest + 1
+        version = int(newest) + 1
     except AnalysisException as err:
         if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise

@@ -166,3 +166,12 @@ def test_profile_upsert_inserts_replaces_and_is_idempotent(spark, workdir):
     upsert_profiles(spark, msgs(MESSAGES[3:]), table)
     after = {r.customer_id: (r.name, r.last_offset) for r in read_current_profiles(spark, table).collect()}
     assert after == {1: ("Guest B", 4), 2: ("Guest", 1), 44: (None, 6)}
+
+
+def test_profile_versions_are_numbered(spark, workdir):
+    from posada.streaming.customers import upsert_profiles
+
+    table = os.path.join(workdir, "customers")
+    msgs = decode_customer_messages(spark.createDataFrame([(o, 0, ts, v) for o, v, ts in MESSAGES], TOPIC_SCHEMA))
+    assert [upsert_profiles(spark, msgs, table) for _ in range(3)] == [0, 1, 2]
+    assert sorted(os.listdir(table)) == ["version=0", "version=1", "version=2"]
