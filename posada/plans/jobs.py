@@ -11,7 +11,7 @@ from posada.operators.reservations import parse_reservation_blocks, reservation_
 from posada.plans import analytics, marts
 from posada.plans.tables import HotelTables
 from posada.sources import jdbc
-from posada.sources.lake import write_snapshot
+from posada.sources.lake import run_concurrently, write_snapshot
 from posada.streaming.reservations import read_reservation_files
 
 
@@ -76,8 +76,8 @@ def load_marts(spark: SparkSession, folder: str, url: str, properties: dict,
         write_snapshot(HotelTables(spark, folder).reservations(), landed_reservations)
         reservations = spark.read.parquet(landed_reservations)
     built = marts.mart_tables(spark, folder, reservations)
-    for table, df in built.items():
-        jdbc.write_table(df, url, table, "overwrite", properties)
+    run_concurrently([lambda t=table, df=df: jdbc.write_table(df, url, t, "overwrite", properties)
+                      for table, df in built.items()])
     return built
 
 
