@@ -123,8 +123,8 @@ def snapshot_staff(spark: SparkSession, url: str, properties: dict, employees_ta
     Parquet snapshots (an overwrite, so a rerun never doubles rows)."""
     employees = jdbc.read_table_parallel(spark, url, employees_table, "employee_id", partitions, properties)
     hotels = jdbc.read_table_parallel(spark, url, hotels_table, "hotel_id", partitions, properties)
-    write_snapshot(employees, employees_snapshot)
-    write_snapshot(hotels, hotels_snapshot)
+    run_concurrently([lambda: write_snapshot(employees, employees_snapshot),
+                      lambda: write_snapshot(hotels, hotels_snapshot)])
 
 
 def append_staff(employees: DataFrame, url: str, table: str, properties: dict) -> None:
@@ -165,10 +165,11 @@ def load_menu_dish_graph(spark: SparkSession, folder: str, lake: str) -> DataFra
     relations = t.relations()
     graph = build_graph(relations, t.menus(), t.dishes())
     parts = {"menus": graph.menus, "dishes": graph.dishes, "menu_dishes": graph.edges}
-    counts = []
-    for name, df in parts.items():
+    def land(name: str, df: DataFrame) -> tuple[str, int]:
         path = f"{lake.rstrip('/')}/{name}"
         write_snapshot(df, path)
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    counts = run_concurrently([lambda n=n, df=df: land(n, df) for n, df in parts.items()])
     counts.append(("dropped_relations", relations.count() - dict(counts)["menu_dishes"]))
     return spark.createDataFrame(counts, "item string, row_count bigint")
