@@ -2,8 +2,8 @@
 stays, staffing, occupancy and revenue, menus, customer behaviour, quality and
 market comparison.
 
-Global figures (a maximum, a total) are scalar subqueries, computed once by a
-partial aggregation and inlined as a constant, never joined to every row.
+Global figures (a maximum, a minimum) are scalar subqueries, computed once by
+a partial aggregation and inlined as a constant, never joined to every row.
 Results are sorted as the questions ask, ties broken by the group keys.
 """
 

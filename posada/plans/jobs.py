@@ -1,6 +1,8 @@
-"""Whole jobs: landing reservations, the analysts' projections, loading the
-marts into the reporting database, answering the business questions from
-the marts, and moving staff tables between the database and the lake."""
+"""Whole jobs: landing reservations, loading the menu-dish graph, the
+analysts' projections, loading the marts into the reporting database,
+answering the business questions from the marts, and moving staff tables
+between the database and the lake. Independent writes run as concurrent
+Spark jobs."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
 """Operational questions beyond the marts: the staffing mix of each hotel,
-allergen exposure of each restaurant's offer, and how many guests return
-within a year."""
+allergen exposure of each restaurant's offer, how many guests return within
+a year, and monthly restaurant demand against the menus on offer."""
 
 from __future__ import annotations
 
