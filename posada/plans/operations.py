@@ -4,12 +4,13 @@ a year, and monthly restaurant demand against the menus on offer."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from posada.functions.text import accent_free_key, strip_ws
 from posada.plans import analytics, marts
 from posada.plans.tables import HotelTables
+from posada.session import checkpoint_root
 
 # Staff positions, as stored.
 JOB_TITLES = ("recepción", "cocina", "limpieza", "camarero", "mantenimiento", "dirección", "conserjería")
@@ -89,6 +90,63 @@ def restaurant_demand_vs_menus(spark: SparkSession, folder: str) -> DataFrame:
                          .alias("reservations_per_menu"))
 
 
+STAY_ORDER = ("room_id", "arrival_date", "reservation_id", "departure_date")
+
+
+def room_gaps(reservations: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Per room: stays, idle nights between consecutive stays, stays that start
+    before the room is free again, and the longest gap.
+
+    A stay's gap is its arrival minus the latest departure of all earlier stays
+    of the room (ordered by arrival, then reservation and departure); negative
+    when it starts while the room is still taken.
+
+    No per-room window: stays are range-partitioned on the full sort key, so a
+    room with a huge share of stays is spread over many tasks. Each range
+    computes running maxima locally; a one-row-per-range boundary table (its
+    size is the number of ranges) carries the latest departure of a room that
+    continues from earlier ranges. The ranged stays are checkpointed so both
+    uses see the same ranges."""
+    spark = reservations.sparkSession
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stays = (reservations
+             .filter(F.col("reservation_id").isNotNull() & F.col("room_id").isNotNull()
+                     & F.col("arrival_date").isNotNull() & F.col("departure_date").isNotNull()
+                     & (F.col("departure_date") > F.col("arrival_date")))
+             .select(*STAY_ORDER).distinct())
+    checkpoint_root(spark)
+    ranged = (stays.repartitionByRange(ranges, *STAY_ORDER)
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    in_range = Window.partitionBy("_range", "room_id").orderBy(*STAY_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local_prev", F.max("departure_date").over(in_range))
+    edges = ranged.groupBy("_range").agg(
+        F.min_by("room_id", F.struct(*STAY_ORDER)).alias("first_room"),
+        F.max_by("room_id", F.struct(*STAY_ORDER)).alias("last_room"))
+    last_room_max = (ranged.join(edges.select("_range", F.col("last_room").alias("room_id")), ["_range", "room_id"])
+                     .groupBy("_range").agg(F.max("departure_date").alias("last_room_max")))
+    boundary = edges.join(last_room_max, "_range")
+    # A room continuing into range p ends every earlier range it appears in, so
+    # its latest earlier departure is the maximum over earlier ranges whose last
+    # room it is. The boundary table has one row per range.
+    carry = (boundary.alias("p").join(boundary.alias("q"),
+                                     (F.col("q._range") < F.col("p._range"))
+                                     & (F.col("q.last_room") == F.col("p.first_room")))
+             .groupBy(F.col("p._range").alias("_range"), F.col("p.first_room").alias("room_id"))
+             .agg(F.max("q.last_room_max").alias("_carry")))
+    gaps = (local.join(carry, ["_range", "room_id"], "left")
+            .withColumn("_prev", F.greatest("_local_prev", "_carry"))
+            .withColumn("gap", F.datediff("arrival_date", "_prev")))
+    return gaps.groupBy("room_id").agg(
+        F.count(F.lit(1)).alias("stay_count"),
+        F.coalesce(F.sum(F.when(F.col("gap") > 0, F.col("gap"))), F.lit(0)).cast("bigint").alias("idle_nights"),
+        F.count_if(F.col("gap") < 0).alias("overlapping_starts"),
+        F.max("gap").alias("longest_gap"))
+
+
+def room_stay_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return room_gaps(HotelTables(spark, folder).reservations())
+
+
 # DuckDB reference SQL (reads the shared tables of posada.reference_sql).
 STAFF_BY_POSITION_SQL = r"""
 SELECT l.hotel_id,
@@ -132,3 +190,15 @@ FROM (SELECT restaurant_id, CAST(date_trunc('month', arrival_date) AS DATE) AS m
 LEFT JOIN (SELECT restaurant_id, count(*) FILTER (WHERE available) AS available_menus
            FROM menus_typed WHERE restaurant_id IS NOT NULL GROUP BY 1) o ON d.restaurant_id = o.restaurant_id
 """
+
+ROOM_STAY_GAPS_SQL = """
+SELECT room_id, count(*) AS stay_count, coalesce(sum(CASE WHEN gap > 0 THEN gap END), 0) AS idle_nights,
+       count(*) FILTER (WHERE gap < 0) AS overlapping_starts, CAST(max(gap) AS INTEGER) AS longest_gap
+FROM (SELECT room_id, datediff('day', max(departure_date) OVER (PARTITION BY room_id
+                ORDER BY arrival_date, reservation_id, departure_date
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), arrival_date) AS gap
+      FROM (SELECT DISTINCT room_id, arrival_date, reservation_id, departure_date FROM reservations
+            WHERE reservation_id IS NOT NULL AND room_id IS NOT NULL AND arrival_date IS NOT NULL
+              AND departure_date > arrival_date) s) g
+GROUP BY room_id
+"""

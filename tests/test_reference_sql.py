@@ -72,6 +72,7 @@ CASES = [
     (operations.allergen_exposure_by_restaurant, w(operations.ALLERGEN_EXPOSURE_SQL)),
     (operations.repeat_guest_rate, w(operations.REPEAT_GUEST_RATE_SQL)),
     (operations.restaurant_demand_vs_menus, w(operations.RESTAURANT_DEMAND_VS_MENUS_SQL)),
+    (operations.room_stay_gaps, w(operations.ROOM_STAY_GAPS_SQL)),
 ]
 
 
