@@ -175,3 +175,29 @@ def load_menu_dish_graph(spark: SparkSession, folder: str, lake: str) -> DataFra
     counts = run_concurrently([lambda n=n, df=df: land(n, df) for n, df in parts.items()])
     counts.append(("dropped_relations", relations.count() - dict(counts)["menu_dishes"]))
     return spark.createDataFrame(counts, "item string, row_count bigint")
+
+
+def land_typed_tables(spark: SparkSession, folder: str, lake: str) -> DataFrame:
+    """Parse and type every raw table once and land the results under
+    ``lake`` (one Parquet folder per typed table, replaced), so queries can
+    read them through the ``posada.typed_lake`` session option. Returns the
+    rows landed per table. The raw tables are always read here, whatever the
+    session option says."""
+    from posada.plans.tables import TYPED_LAKE_OPTION, TYPED_TABLES
+
+    previous = spark.conf.get(TYPED_LAKE_OPTION, None)
+    spark.conf.unset(TYPED_LAKE_OPTION)
+    try:
+        tables = HotelTables(spark, folder)
+        frames = {name: tables.typed(name) for name in TYPED_TABLES}
+    finally:
+        if previous:
+            spark.conf.set(TYPED_LAKE_OPTION, previous)
+
+    def land(name: str, df: DataFrame) -> tuple[str, int]:
+        path = f"{lake.rstrip('/')}/{name}"
+        write_snapshot(df, path)
+        return name, spark.read.parquet(path).count()
+
+    counts = run_concurrently([lambda n=n, df=df: land(n, df) for n, df in frames.items()])
+    return spark.createDataFrame(counts, "table string, row_count bigint")
