@@ -49,7 +49,9 @@ def _first_occurrence(key: tuple, batches: Iterator[pd.DataFrame], state: GroupS
 def dedupe_messages(messages: DataFrame) -> DataFrame:
     """Each distinct message value once, as its first (smallest-offset)
     message. State holds one offset per distinct value, keyed by the value's
-    SHA-256 digest, with no time limit on how far back a repeat is caught."""
+    SHA-256 digest, with no time limit on how far back a repeat is caught.
+    Within a micro-batch the smallest offset wins; across micro-batches the
+    topic's delivery order is relied on (later batches carry later offsets)."""
     keyed = messages.select("kafka_offset", "kafka_timestamp", "value",
                             F.sha2(F.col("value"), 256).alias("value_digest"))
     return keyed.groupBy("value_digest").applyInPandasWithState(
@@ -80,7 +82,8 @@ def upsert_latest(stream: DataFrame, key: str, order: str, table: str, checkpoin
     Each micro-batch is first reduced to its latest row per key, then written
     as that batch's slice of a change log (overwriting the slice, so a retried
     batch is idempotent). Reading the table compacts the log with
-    ``latest_rows``; rerunning over the same messages changes nothing."""
+    ``latest_rows``; rerunning over the same messages changes nothing. Slices
+    are named by batch id, so one table belongs to one checkpoint."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest_rows(batch, key, order).write.mode("overwrite").parquet(_latest_folder(table, batch_id))
 
