@@ -17,6 +17,7 @@ from posada.functions.lists import explode_list
 from posada.operators.graph import match_menu_dishes, resolve_edges
 from posada.plans import marts
 from posada.plans.tables import HotelTables
+from posada.session import checkpoint_root
 
 
 def _count() -> F.Column:
@@ -182,10 +183,15 @@ def booked_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dish_popularity_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Most and least listed dish names. The per-name counts (one row per
+    name) are checkpointed once, so the max/min subquery and the final filter
+    read them instead of matching menus and dishes twice."""
     t = HotelTables(spark, folder)
     names = t.dishes().filter(F.col("name").isNotNull()).select("name").distinct()
+    checkpoint_root(spark)
     counted = (names.join(listing_counts(_matches(t)), "name", "left")
-               .select("name", F.coalesce("listing_count", F.lit(0)).cast("bigint").alias("listing_count")))
+               .select("name", F.coalesce("listing_count", F.lit(0)).cast("bigint").alias("listing_count"))
+               .checkpoint())
     bounds = counted.agg(F.struct(F.max("listing_count").alias("most"),
                                   F.min("listing_count").alias("least"))).scalar()
     most, least = bounds["most"], bounds["least"]
