@@ -3,6 +3,7 @@
     python -m posada analytics.common_meal_preferences --raw /data/raw --out /data/out/prefs
     python -m posada kpis.hotel_month_kpis --raw /data/raw --out /data/out/kpis --format csv
     python -m posada analytics.priciest_restaurant --raw /data/raw --show
+    python -m posada kpis.hotel_month_kpis --raw /data/raw --typed-lake /data/typed --out /data/out/kpis
 
 The query is ``<module>.<function>`` under ``posada.plans``; every such
 function takes the session and the raw-table folder. The result replaces the
@@ -14,6 +15,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
+from posada.plans.tables import TYPED_LAKE_OPTION
 from posada.session import build_session
 from posada.sources.lake import write_snapshot
 
@@ -34,8 +36,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=("parquet", "json", "csv"))
     parser.add_argument("--master", default=None, help="Spark master; omit to use the environment's")
     parser.add_argument("--show", action="store_true", help="print the first rows instead of writing")
+    parser.add_argument("--typed-lake", help="folder of landed typed tables to read instead of the raw text")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master) if args.master else build_session()
+    if args.typed_lake:
+        spark.conf.set(TYPED_LAKE_OPTION, args.typed_lake)
     result = resolve(args.query)(spark, args.raw)
     if args.show or not args.out:
         result.show(20, truncate=False)

@@ -10,3 +10,18 @@ def test_resolve_and_write(spark, small_dir, workdir):
     main(["analytics.common_meal_preferences", "--raw", small_dir, "--out", out])
     expected = analytics.common_meal_preferences(spark, small_dir).collect()
     assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(map(tuple, expected))
+
+
+def test_typed_lake_option(spark, small_dir, workdir):
+    from posada.plans.jobs import land_typed_tables
+    from posada.plans.tables import TYPED_LAKE_OPTION
+
+    lake, out = os.path.join(workdir, "typed"), os.path.join(workdir, "prefs")
+    land_typed_tables(spark, small_dir, lake).collect()
+    try:
+        main(["analytics.common_meal_preferences", "--raw", small_dir, "--typed-lake", lake, "--out", out])
+        assert spark.conf.get(TYPED_LAKE_OPTION) == lake
+    finally:
+        spark.conf.unset(TYPED_LAKE_OPTION)
+    expected = analytics.common_meal_preferences(spark, small_dir).collect()
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(map(tuple, expected))
