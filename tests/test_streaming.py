@@ -175,3 +175,33 @@ def test_profile_versions_are_numbered(spark, workdir):
     msgs = decode_customer_messages(spark.createDataFrame([(o, 0, ts, v) for o, v, ts in MESSAGES], TOPIC_SCHEMA))
     assert [upsert_profiles(spark, msgs, table) for _ in range(3)] == [0, 1, 2]
     assert sorted(os.listdir(table)) == ["version=0", "version=1", "version=2"]
+
+
+def test_reservation_files_stream_once_each_with_quarantine(spark, workdir):
+    from posada.streaming.reservations import land_reservation_stream, read_landed
+
+    # Made-up reservation blocks for the test; the second block of b.txt lacks a line.
+    def block(n, extra=True):
+        lines = [f"*** Reserva {n} ***", "ID Cliente: 7", "Fecha Llegada: 2024-01-30", "Fecha Salida: 2024-02-02",
+                 "Tipo Habitacion: Deluxe", "Preferencias Comida: Vegano", "Id Habitacion: 5"]
+        return "\r\n".join(lines + (["ID Restaurante: 2"] if extra else [])) + "\r\n\r\n"
+
+    files = {"a.txt": block(1) + block(2), "b.txt": block(3) + block(4, extra=False), "c.txt": block(5) + block(5)}
+    incoming = os.path.join(workdir, "incoming")
+    os.makedirs(incoming)
+    args = (incoming, os.path.join(workdir, "res"), os.path.join(workdir, "quarantine"), os.path.join(workdir, "ckpt"))
+
+    def drop(name):
+        with open(os.path.join(incoming, name), "w", newline="") as fh:
+            fh.write(files[name])
+
+    drop("a.txt")
+    drop("b.txt")
+    land_reservation_stream(spark, *args)
+    drop("c.txt")
+    land_reservation_stream(spark, *args)
+    land_reservation_stream(spark, *args)
+    landed = sorted((r.reservation_id, r.source_file) for r in read_landed(spark, args[1]).collect())
+    assert landed == [(1, "a.txt"), (2, "a.txt"), (3, "b.txt"), (5, "c.txt"), (5, "c.txt")]
+    rejects = [r.block for r in read_landed(spark, args[2]).collect()]
+    assert rejects == [block(4, extra=False)]
