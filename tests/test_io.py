@@ -90,3 +90,27 @@ def test_json_lines_round_trip_and_inferred_csv(spark, workdir):
     write_snapshot(df.fillna({"tag": "x", "score": 0.0}), os.path.join(workdir, "rows_csv"), "csv")
     inferred = scan_csv_inferred(spark, os.path.join(workdir, "rows_csv"))
     assert dict(inferred.dtypes) == {"id": "int", "tag": "string", "score": "double"}
+
+
+def test_customer_documents_load_typed(spark, workdir):
+    import json
+
+    from posada.streaming.customers import append_customer_documents, load_customer_documents
+
+    # Made-up customer documents for the test.
+    docs = [[{"_id": "a1", "id_cliente": 5, "nombre": "Ana", "direccion": "Calle 1", "preferencias_alimenticias": "Vegano"},
+             {"_id": "a2", "id_cliente": "6", "nombre": "Luis", "preferencias_alimenticias": "Ninguna", "telefono": "0"}],
+            [{"_id": "a3", "id_cliente": "x7", "nombre": None, "direccion": "Calle 3"},
+             {"_id": "a1", "id_cliente": 5, "nombre": "Ana", "direccion": "Calle 1", "preferencias_alimenticias": "Vegano"}]]
+    folder = os.path.join(workdir, "docs")
+    os.makedirs(folder)
+    for i, array in enumerate(docs):
+        with open(os.path.join(folder, f"part{i}.json"), "w") as fh:
+            json.dump(array, fh)
+    got = sorted(map(tuple, load_customer_documents(spark, folder).collect()), key=str)
+    assert got == sorted([(5, "Ana", "Calle 1", "Vegano"), (6, "Luis", None, "Ninguna"), (None, None, "Calle 3", None),
+                          (5, "Ana", "Calle 1", "Vegano")], key=str)
+    table = os.path.join(workdir, "customers")
+    append_customer_documents(spark, folder, table)
+    append_customer_documents(spark, folder, table)
+    assert spark.read.parquet(table).count() == 8
