@@ -205,3 +205,31 @@ def test_reservation_files_stream_once_each_with_quarantine(spark, workdir):
     assert landed == [(1, "a.txt"), (2, "a.txt"), (3, "b.txt"), (5, "c.txt"), (5, "c.txt")]
     rejects = [r.block for r in read_landed(spark, args[2]).collect()]
     assert rejects == [block(4, extra=False)]
+
+
+def test_split_pairs_and_null_safe_drift(spark):
+    from decimal import Decimal
+
+    from posada.streaming.menus import latest_menu_prices, price_drift, split_pairs
+
+    schema = ("kafka_offset long, menu_id long, price decimal(10,2), available boolean, restaurant_id long, "
+              "dish_id long, dish_name string, ingredients string, allergens string")
+    decoded = spark.createDataFrame([
+        (0, 1, Decimal("10.00"), True, 3, 9, "Flan", "huevo", None),
+        (1, 1, Decimal("10.00"), True, 3, 9, "Flan", "huevo", None),
+        (2, 1, Decimal("12.00"), True, 3, 8, "Sopa", None, ""),
+        (3, 2, None, None, 4, None, None, None, None),
+        (4, None, None, None, None, 7, "Pan", "trigo", "gluten"),
+    ], schema)
+    menus, dishes, edges = split_pairs(decoded)
+    assert sorted(map(tuple, menus.collect()), key=str) == sorted(
+        [(1, Decimal("10.00"), True, 3), (1, Decimal("12.00"), True, 3), (2, None, None, 4)], key=str)
+    assert sorted(r.dish_id for r in dishes.collect()) == [7, 8, 9]
+    assert sorted(map(tuple, edges.collect())) == [(1, 8), (1, 9), (1, 9)]
+    latest = latest_menu_prices(decoded)
+    assert sorted(map(tuple, latest.collect()), key=str) == sorted(
+        [(1, Decimal("12.00"), True, 3, 2), (2, None, None, 4, 3)], key=str)
+    file_menus = spark.createDataFrame([(1, Decimal("12.00"), True, 3), (2, None, None, 4), (2, Decimal("5.00"), None, 4)],
+                                       "menu_id long, price decimal(10,2), available boolean, restaurant_id long")
+    drift = sorted(map(tuple, price_drift(latest, file_menus).collect()), key=str)
+    assert drift == [(2, Decimal("5.00"), None, None, None)]
