@@ -16,10 +16,12 @@ def dangling_references(reservations: DataFrame, customer_ids: DataFrame, room_i
                         restaurant_ids: DataFrame) -> DataFrame:
     """Reservations whose customer, room or restaurant id exists nowhere.
 
-    One scan emits (kind, id) per reservation, a partial aggregation reduces it
-    to one row per distinct id (so the agency's or flagship's many rows become
-    one), and only then an anti join against the targets finds the missing ids.
-    Exactly three rows come out, zeros included."""
+    One scan emits (kind, id) per reservation, an anti join against the
+    targets keeps ids that exist nowhere, and an aggregation per (kind, id)
+    counts them. Catalyst may run the anti join before or after that
+    aggregation; a hot id is then either combined map-side or, in a
+    sort-merge anti join, split by adaptive execution. Exactly three rows come
+    out, zeros included."""
     refs = reservations.select(F.explode(F.array(
         F.struct(F.lit("customer").alias("reference_kind"), F.col("customer_id").alias("id")),
         F.struct(F.lit("room").alias("reference_kind"), F.col("room_id").alias("id")),
