@@ -60,29 +60,31 @@ def _give(k: int, lengths: np.ndarray, place: np.ndarray, fill: np.ndarray, capa
     return True
 
 
-def pack(lengths: np.ndarray, capacity: int) -> np.ndarray:
+def pack(lengths: np.ndarray, capacity: int, changes: int = 300) -> np.ndarray:
     """Sequence number of each piece, none of them longer than ``capacity``.
 
     Starts from the best fit. While there are more sequences than the total
     length needs, underfull ones, the emptiest first, give pieces to others by
     moves and exchanges that raise the sum of squared fills. This empties
-    sequences, and ends when no change is left."""
+    sequences, and ends when no change is left or after ``changes`` of them: the
+    last sequence too many can hold out for very long."""
     place = best_fit(lengths, capacity)
     fill = np.bincount(place, lengths).astype(np.int64)
     needed = -(-int(lengths.sum()) // capacity)
     index = np.nonzero(fill[place] < capacity)[0]  # full sequences stay as they are
     own_lengths, own_place = lengths[index], place[index]
     changed = True
-    while changed and np.count_nonzero(fill) > needed:
+    while changed and changes > 0 and np.count_nonzero(fill) > needed:
         changed = False
         for giver in np.argsort(fill, kind="stable"):
-            given = 0 < fill[giver] < capacity
-            while given and fill[giver]:
+            while changes > 0 and 0 < fill[giver] < capacity:
                 pieces = np.nonzero(own_place == giver)[0]
-                given = any(_give(int(k), own_lengths, own_place, fill, capacity)
-                            for k in pieces[np.argsort(-own_lengths[pieces])])
-                changed |= given
-            if np.count_nonzero(fill) <= needed:
+                changes -= 1  # a search without success counts too
+                if not any(_give(int(k), own_lengths, own_place, fill, capacity)
+                           for k in pieces[np.argsort(-own_lengths[pieces])]):
+                    break
+                changed = True
+            if changes <= 0 or np.count_nonzero(fill) <= needed:
                 break
     place[index] = own_place
     return np.unique(place, return_inverse=True)[1]

@@ -3,6 +3,7 @@ piece of text."""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -20,7 +21,7 @@ class PieceMemory(dict):
         self.encode = encode
 
     def learn(self, pieces: list[str]) -> None:
-        unknown = list(set(pieces).difference(self))
+        unknown = [p for p in set(pieces) if p not in self]
         if len(self) + len(unknown) > REMEMBERED:
             self.clear()
             unknown = list(set(pieces))
@@ -41,6 +42,8 @@ def blank_separated_ids(tokenizer_file: str) -> PieceMemory:
     import numpy as np
     from tokenizers import Tokenizer
 
+    # Spark runs a worker per core already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
