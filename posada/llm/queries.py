@@ -7,13 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posada.llm import boilerplate, packing, quality, simhash, toxicity
+from posada.llm import boilerplate, bpe, language, licenses, packing, quality, simhash, toxicity
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
-    "conversations": "conv_id bigint, turn int, role string, text string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 def held_out(parts: int, part: int) -> Column:
@@ -72,3 +72,24 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity_model(docs, table(spark, folder, "labels")))
     return scored.select("doc_id", held_out(5, 0).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def encode_all_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of every document's byte-pair encoding."""
+    return bpe.encode_documents(table(spark, folder, "documents").select("doc_id", "text"),
+                                tokenizer_path("byte_bpe_50k.json")).drop("text")
+
+
+def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, by a network fitted to two thirds of
+    the documents whose language is known."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language.train(*language.training_sample(docs.filter(~held_out(3, 1))))
+    found = language.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def find_license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Known license notices in every document."""
+    return licenses.find_licenses(table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "license", "containment")
