@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from posada.operators.components import connected_components
+
 MATCH_COLUMNS = ("menu_id", "price", "available", "restaurant_id",
                  "dish_id", "name", "ingredients", "allergens")
 
@@ -68,47 +70,17 @@ def dish_cooccurrence(matches: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("menu_count")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected components of the bipartite menu-dish graph.
-
-    Every vertex gets the smallest menu id of its component. Each round
-    propagates the minimum label menu -> dish -> menu with two join-aggregate
-    steps, then shortcuts every menu's label to its label's label (pointer
-    jumping), which roughly halves the remaining distance. Labels are
-    checkpointed each round to the session's checkpoint folder, so lineage
-    stays short and a lost executor recomputes one round at most.
+def menu_dish_components(edges: DataFrame) -> DataFrame:
+    """Connected components of the bipartite menu-dish graph: every vertex gets
+    the smallest menu id of its component, however long its paths are.
 
     Output: vertex_kind ('menu' or 'dish'), vertex_id, component_id."""
-    from posada.session import checkpoint_root
-
-    checkpoint_root(edges.sparkSession)
-    links = edges.select("menu_id", "dish_id").distinct().checkpoint()
-    labels = links.select("menu_id").distinct().withColumn("label", F.col("menu_id"))
-    for _ in range(max_rounds):
-        dish_label = (links.join(labels, "menu_id")
-                      .groupBy("dish_id").agg(F.min("label").alias("dish_label")))
-        reached = (links.join(dish_label, "dish_id")
-                   .groupBy("menu_id").agg(F.min("dish_label").alias("reached")))
-        hooked = (labels.join(reached, "menu_id", "left")
-                  .select("menu_id", "label", F.least("label", "reached").alias("hooked")))
-        parent = hooked.select(F.col("menu_id").alias("hooked"), F.col("hooked").alias("grand"))
-        jumped = (hooked.join(parent, "hooked", "left")
-                  .select("menu_id",
-                          F.least("hooked", F.coalesce("grand", "hooked")).alias("new_label"),
-                          "label"))
-        step = jumped.select("menu_id", F.col("new_label").alias("label"),
-                             (F.col("new_label") < F.col("label")).alias("changed")).checkpoint()
-        labels = step.select("menu_id", "label")
-        if step.filter("changed").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    dish_component = (links.join(labels, "menu_id")
-                      .groupBy("dish_id").agg(F.min("label").alias("component_id")))
-    return (labels.select(F.lit("menu").alias("vertex_kind"), F.col("menu_id").alias("vertex_id"),
-                          F.col("label").alias("component_id"))
-            .unionByName(dish_component.select(F.lit("dish").alias("vertex_kind"),
-                                               F.col("dish_id").alias("vertex_id"), "component_id")))
+    # Menus sort before dishes, so the least vertex of a component is a menu.
+    menu = F.struct(F.lit(0).alias("kind"), F.col("menu_id").alias("id"))
+    dish = F.struct(F.lit(1).alias("kind"), F.col("dish_id").alias("id"))
+    labels = connected_components(edges.select(menu.alias("a"), dish.alias("b")))
+    return labels.select(F.when(F.col("vertex.kind") == 0, "menu").otherwise("dish").alias("vertex_kind"),
+                         F.col("vertex.id").alias("vertex_id"), F.col("component.id").alias("component_id"))
 
 
 # DuckDB reference SQL for the graph tables, over the typed tables.

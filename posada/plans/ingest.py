@@ -53,7 +53,7 @@ def match_menu_dishes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def menu_dish_components(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.connected_components(_graph(HotelTables(spark, folder)).edges)
+    return graph.menu_dish_components(_graph(HotelTables(spark, folder)).edges)
 
 
 def dish_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,9 @@ the small tables."""
 
 from collections import defaultdict
 from itertools import combinations
+from random import Random
 
-from posada.operators.graph import connected_components, dish_cooccurrence, resolve_edges
+from posada.operators.graph import menu_dish_components, dish_cooccurrence, resolve_edges
 from posada.plans import ingest
 
 
@@ -34,7 +35,7 @@ def union_find_components(edges):
 def test_components_match_union_find_on_a_path_graph(spark):
     edges = [(10, 1), (11, 1), (11, 2), (12, 2), (12, 3), (3, 3), (50, 7), (51, 8), (50, 8), (9, 20)]
     df = spark.createDataFrame(edges, "menu_id long, dish_id long")
-    got = {(r.vertex_kind, r.vertex_id): r.component_id for r in connected_components(df).collect()}
+    got = {(r.vertex_kind, r.vertex_id): r.component_id for r in menu_dish_components(df).collect()}
     assert got == union_find_components(edges)
 
 
@@ -84,3 +85,14 @@ def test_graph_load_reports_dropped_relations(spark, small_dir, workdir):
     relations = spark.read.parquet(f"{small_dir}/relaciones.parquet").count()
     assert report["menu_dishes"] == edges and report["dropped_relations"] == relations - edges
     assert report["menus"] == ingest.typed_menus(spark, small_dir).count()
+
+
+def test_components_of_long_chains(spark):
+    """Chains of menus in an order that carries a small label only one step at a time."""
+    worst = [1, *range(500, 1, -1)]
+    shuffled = list(range(1000, 2000))
+    Random(4).shuffle(shuffled)
+    edges = [(menu, 10_000 * k + i) for k, chain in enumerate((worst, shuffled), 1)
+             for i, pair in enumerate(zip(chain, chain[1:])) for menu in pair]
+    got = menu_dish_components(spark.createDataFrame(edges, "menu_id long, dish_id long")).collect()
+    assert {(r.vertex_kind, r.vertex_id): r.component_id for r in got} == union_find_components(edges)
