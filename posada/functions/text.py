@@ -86,12 +86,19 @@ def parse_iso_date(c: Column) -> Column:
 
 
 def parse_decimal(c: Column, precision: int = 10, scale: int = 2) -> Column:
-    """A plain decimal number (dot separator, optional sign) as a decimal; text
+    """A plain decimal number (dot separator, optional sign and exponent) as a decimal; text
     such as ``12,50`` or ``abc`` gives NULL."""
-    return F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), c.try_cast(f"decimal({precision},{scale})"))
+    return F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), c.try_cast(f"decimal({precision},{scale})"))
 
 
 def parse_flag(c: Column) -> Column:
     """``true``/``false`` in any case, surrounding white space ignored, else NULL."""
     lowered = F.lower(strip_ws(c))
     return F.when(lowered == "true", F.lit(True)).when(lowered == "false", F.lit(False))
+
+
+def parse_json_object(c: Column, schema: str) -> Column:
+    """A text that is one JSON object, as a struct of ``schema``; else NULL. Text
+    before or after the object, a second object and single quotes don't pass."""
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
+    return F.transform(F.array(listed), lambda x: F.when(F.size(x) == 1, x[0]))[0]

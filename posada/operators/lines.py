@@ -14,7 +14,7 @@ def count_by_field(lines: DataFrame, column: str = "linea", index: int = 2) -> D
     skipped, while ``a,b,,d`` counts under the empty string. Quotes and
     headers get no special treatment. The split and count stay in one stage
     with a map-side combine before the shuffle."""
-    fields = F.split(F.regexp_replace(F.col(column), ",+$", ""), ",")
+    fields = F.split(F.regexp_replace(F.col(column), r",+\z", ""), ",")
     return (lines.select(F.get(fields, index).alias("field"))
             .filter(F.col("field").isNotNull())
             .groupBy("field").agg(F.count(F.lit(1)).alias("line_count")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from posada.functions.dates import arrival_month
 from posada.functions.lists import explode_list
+from posada.functions.text import collapse_spaces
 from posada.operators.graph import match_menu_dishes, resolve_edges
 from posada.plans import marts
 from posada.plans.tables import HotelTables
@@ -215,7 +216,7 @@ def availability_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
                .groupBy("restaurant_id", F.col("name").alias("dish_name"))
                .agg(F.bool_or(F.coalesce(F.col("available"), F.lit(False))).alias("dish_available")))
     res = t.reservations().filter(F.col("restaurant_id").isNotNull()).select(
-        "reservation_id", "restaurant_id", "dish_name")
+        "reservation_id", "restaurant_id", collapse_spaces(F.col("dish_name")).alias("dish_name"))
     joined = (res.join(by_restaurant, "restaurant_id", "left")
               .join(by_dish, ["restaurant_id", "dish_name"], "left"))
     status = (F.when(F.col("any_available").isNull(), "no_menu")

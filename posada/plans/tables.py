@@ -42,17 +42,9 @@ class HotelTables:
         return build()
 
     def reservation_blocks(self) -> DataFrame:
-        """The raw text blocks, spread over every core when the scan is
-        narrower than the cluster. Parsing is the costliest step per row; a
-        table stored in a few large row groups would otherwise parse on a few
-        cores. A large table already has more splits than cores, and then
-        nothing changes. Blocks are hash-partitioned on their text, which,
-        unlike round-robin, needs no sort to stay deterministic on retry."""
-        blocks = self.raw("reservas_texto")
-        cores = self.spark.sparkContext.defaultParallelism
-        if blocks.rdd.getNumPartitions() < cores:
-            blocks = blocks.repartition(cores, "texto")
-        return blocks
+        """The raw text blocks, one task per scan split. For a table in a few
+        large files, lower ``spark.sql.files.maxPartitionBytes``."""
+        return self.raw("reservas_texto")
 
     def reservations(self) -> DataFrame:
         return self._typed("reservations", lambda: parse_reservation_blocks(self.reservation_blocks()))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posada.functions.text import canonical_meal_preference, parse_long
+from posada.functions.text import canonical_meal_preference, parse_json_object, parse_long
 
 # Customer document fields as published; every leaf is read as text so a
 # number, a quoted number or a string all decode, and typing happens after.
@@ -33,7 +33,7 @@ def decode_customer_messages(messages: DataFrame) -> DataFrame:
     fields are ignored; text that is not a JSON object gives NULL columns and
     the row is kept. The JSON is parsed inside a one-row generator, so a
     later filter on a decoded column cannot re-parse it per condition."""
-    doc = F.struct(F.from_json(F.col("value"), CUSTOMER_DOCUMENT_SCHEMA).alias("_doc"))
+    doc = F.struct(parse_json_object(F.col("value"), CUSTOMER_DOCUMENT_SCHEMA).alias("_doc"))
     parsed = messages.select("kafka_offset", "kafka_timestamp", F.inline(F.array(doc)))
     return parsed.select("kafka_offset", *customer_fields(F.col("_doc")), "kafka_timestamp")
 
@@ -130,8 +130,9 @@ def upsert_profiles(spark, decoded: DataFrame, table: str) -> int:
     try:
         versions = spark.read.parquet(_versions_root(table))
         newest = versions.agg(F.max("version")).first()[0]
-        current = versions.filter(F.col("version") == newest).drop("version")
-        version = int(newest) + 1
+        # Merges that found no customer leave versions without rows.
+        current = None if newest is None else versions.filter(F.col("version") == newest).drop("version")
+        version = 0 if newest is None else int(newest) + 1
     except AnalysisException as err:
         if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posada.functions.text import parse_decimal, parse_flag, parse_long
+from posada.functions.text import parse_decimal, parse_flag, parse_json_object, parse_long
 
 MENU_DISH_MESSAGE_SCHEMA = (
     "m struct<id_menu string, precio string, disponibilidad string, id_restaurante string>, "
@@ -21,7 +21,7 @@ def decode_menu_dish_messages(messages: DataFrame) -> DataFrame:
     """Typed menu and dish columns per message. Leaves are read as text and
     typed after, so ``"12.5"`` and ``12.5`` agree and ``12,50`` is NULL. As
     for customers, the JSON is parsed once per message inside a generator."""
-    msg = F.struct(F.from_json(F.col("value"), MENU_DISH_MESSAGE_SCHEMA).alias("_msg"))
+    msg = F.struct(parse_json_object(F.col("value"), MENU_DISH_MESSAGE_SCHEMA).alias("_msg"))
     m, p = F.col("_msg.m"), F.col("_msg.p")
     return messages.select("kafka_offset", F.inline(F.array(msg))).select(
         "kafka_offset",
