@@ -142,7 +142,10 @@ class BytePairCodec:
         return b"".join(out)
 
 
-codec = lru_cache(maxsize=2)(BytePairCodec)
+@lru_cache(maxsize=2)
+def codec(tokenizer_file: str) -> BytePairCodec:
+    """One codec per worker and file."""
+    return BytePairCodec(tokenizer_file)
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
