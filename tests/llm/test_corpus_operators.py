@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from posada.llm import boilerplate, bpe, chat, language, licenses, packing, quality, simhash, toxicity
+from posada.llm import boilerplate, bpe, chat, fingerprints, language, licenses, packing, quality, simhash, toxicity
 
 PROSE = "the cat of the house sat on the mat and it was glad to see that the dog is in a box with the toys for a day "
 ODD_TEXTS = [None, "", "  \n ", "one", PROSE * 3, PROSE * 3, "ab " * 20_000, "x" * 50_000, "日本 語\r\n\r\n  ok"]
@@ -196,3 +196,14 @@ def test_licenses(spark, odd_docs):
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert sorted((r.doc_id, r.license) for r in found.collect()) == [(0, "MIT"), (1, "MIT grant")]
     assert licenses.find_licenses(odd_docs).count() == 0
+
+
+def test_likeness_counts_the_paragraphs_that_differ(spark):
+    rng = random.Random(10)
+    versions = [("\n".join(str(rng.randrange(top)) for _ in range(rng.randrange(60))) or None,
+                 "\n".join(str(rng.randrange(top)) for _ in range(rng.randrange(60)))) for top in (9, 60, 999) * 8]
+    versions += [("same\ntext", "same\ntext"), (None, ""), ("one", None)]
+    for row in fingerprints.compare_versions(spark.createDataFrame(versions, "old string, new string"), "old", "new").collect():
+        a, b = ({line for line in (text or "").split("\n") if line} for text in (row.old, row.new))
+        assert row.near == pytest.approx(1 - len(a ^ b) / max(1, len(a) + len(b)))
+        assert a != b or row.fingerprint == row.new_fingerprint
