@@ -39,8 +39,7 @@ def site_boilerplate(pages: DataFrame, site: str, text: str, max_share: float =
     the shuffle, so a site with most of the pages is no burden, and a site has
     fewer such lines than 1 / max_share times the lines of its average page."""
     of_site = pages.select(F.coalesce(F.col(site), F.lit("")).alias("site"), F.col(text).alias("text"))
-    counts = (of_site.filter(F.col("text").isNotNull())
-              .select("site", F.explode(F.array_distinct(_keys(F.col("text")))).alias("line"))
+    counts = (of_site.select("site", F.explode(F.array_distinct(_keys(F.col("text")))).alias("line"))
               .filter("line != 0").groupBy("site", "line").count().filter(F.col("count") >= min_pages))
     totals = of_site.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
     return (counts.join(totals, "site").filter(F.col("count") > max_share * F.col("pages"))
