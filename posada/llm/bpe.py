@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posada.llm.tokens import PieceMemory
+from posada.llm.tokens import MARKS, PieceMemory
 from posada.llm.words import with_results
 
 # Words of a byte-level vocabulary. Pieces between single spaces can be split alone
@@ -54,7 +54,8 @@ class BytePairCodec:
         self.ids = {as_bytes[k]: k for k in vocabulary.values()}
         self.tokens = tokens
         self.table = np.frombuffer(b"".join(tokens), np.uint8)
-        self.offsets = np.cumsum([0] + [len(t) for t in tokens])
+        self.sizes = [len(t) for t in tokens]
+        self.offsets = np.cumsum([0] + self.sizes)
         self.halves, self.joined = {}, {}
         for merge in content["model"]["merges"]:
             a, b = merge.split(" ") if isinstance(merge, str) else merge
@@ -64,12 +65,13 @@ class BytePairCodec:
             self.halves[whole], self.joined[pair], last = pair, whole, whole
         self.automaton = ahocorasick.Automaton()
         for token, k in self.ids.items():
-            self.automaton.add_word(token.decode("latin-1"), (len(token), k))
+            self.automaton.add_word(token.decode("latin-1"), k)
         self.automaton.make_automaton()
         self.compatible, self.shorter = lru_cache(1 << 18)(self._compatible), lru_cache(1 << 16)(self._shorter)
         self.words, self.long_blanks = regex.compile(WORDS), regex.compile(LONG_BLANKS)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.memory = PieceMemory(lambda pieces: [self._encode_piece(p) for p in pieces])
+        self.word_ids = lru_cache(1 << 19)(lambda word: np.array(self.encode_word(word.encode()), "<u4").tobytes())
 
     def _compatible(self, left: int, right: int) -> bool:
         """Undo the merges of both tokens from the latest on; a merge across the
@@ -91,29 +93,31 @@ class BytePairCodec:
         return next((self.ids[content[:n]] for n in range(len(content) - 1, 0, -1) if content[:n] in self.ids), None)
 
     def encode_word(self, word: bytes) -> list[int]:
-        longest: list[tuple[int, int]] = [(0, 0)] * len(word)
-        for end, match in self.automaton.iter(word.decode("latin-1")):
-            start = end - match[0] + 1
-            longest[start] = max(longest[start], match)
+        size, sizes, compatible = len(word), self.sizes, self.compatible
+        longest = [0] * size
+        for end, token in self.automaton.iter(word.decode("latin-1")):
+            longest[end - sizes[token] + 1] = token  # a later end is a longer token
         found: list[int] = []
-        at, dead, token = 0, set(), longest[0][1] if word else None
-        while at < len(word):
-            while token is not None and (at + len(self.tokens[token]) in dead
-                                         or found and not self.compatible(found[-1], token)):
+        at, dead, token = 0, set(), longest[0] if word else None
+        while at < size:
+            while token is not None and (at + sizes[token] in dead or found and not compatible(found[-1], token)):
                 token = self.shorter(token)
             if token is None:
                 dead.add(at)
                 token = found.pop()
-                at -= len(self.tokens[token])
+                at -= sizes[token]
             else:
                 found.append(token)
-                at += len(self.tokens[token])
-                token = longest[at][1] if at < len(word) else None
+                at += sizes[token]
+                token = longest[at] if at < size else None
         return found
 
     def _encode_piece(self, piece: str) -> bytes:
-        ids = [k for word in self.words.findall(piece) for k in self.encode_word(word.encode())]
-        return np.array(ids, "<u4").tobytes()
+        # A word with a blank and a mark around it, the usual piece, needs no pattern.
+        word = piece.rstrip(MARKS)
+        if word[1:].isalpha() and word[0] == " " and word.isascii():
+            return self.word_ids(word) + (self.word_ids(piece[len(word):]) if len(word) < len(piece) else b"")
+        return b"".join(map(self.word_ids, self.words.findall(piece)))
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers. Special

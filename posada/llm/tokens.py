@@ -10,6 +10,8 @@ from functools import lru_cache
 # Pieces that a Python worker remembers at most; the memory starts anew beyond it.
 REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 64
+# Punctuation that often follows a word and is split from it.
+MARKS = ".,;:!?"
 
 
 class PieceMemory(dict):
@@ -38,7 +40,9 @@ class PieceMemory(dict):
 @lru_cache(maxsize=4)
 def blank_separated_ids(tokenizer_file: str) -> PieceMemory:
     """Ids (little-endian unsigned 32-bit) of pieces between spaces, for a
-    tokenizer that drops white space and never looks across it."""
+    tokenizer that ignores case, drops white space, never looks across it and
+    splits words from punctuation. Most pieces are a word of ASCII letters with a
+    mark or none: its model encodes such a word alone, once for all its forms."""
     import numpy as np
     from tokenizers import Tokenizer
 
@@ -48,8 +52,28 @@ def blank_separated_ids(tokenizer_file: str) -> PieceMemory:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(pieces: list[str]) -> list[bytes]:
+    def whole(pieces: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    model = tokenizer.model
+
+    @lru_cache(maxsize=REMEMBERED // 2)
+    def word_ids(word: str) -> bytes:
+        return np.array([token.id for token in model.tokenize(word)], "<u4").tobytes()
+
+    tail_ids = lru_cache(maxsize=1 << 12)(lambda marks: whole([marks])[0])
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        found, others = [b""] * len(pieces), []
+        for k, piece in enumerate(pieces):
+            word = piece.rstrip(MARKS)
+            if word.isascii() and word.isalpha():
+                found[k] = word_ids(word.lower()) + (tail_ids(piece[len(word):]) if len(word) < len(piece) else b"")
+            else:
+                others.append(k)
+        for k, ids in zip(others, whole([pieces[k] for k in others])):
+            found[k] = ids
+        return found
+
     return PieceMemory(encode)
