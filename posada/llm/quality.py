@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from posada.llm.words import with_results, words_of
+from posada.session import scratch_folder
 
 # The commonest function words of each reference language.
 COMMON_WORDS = {
@@ -109,13 +110,16 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 def quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang", **bounds: float) -> DataFrame:
     """Judge every whole text against base rules and its language; every input
     row and column comes back, with the columns that :func:`judge` adds. The
-    references are means over ``docs`` itself, which is therefore read twice.
+    references are means over ``docs`` itself, so rows and profiles are written
+    to the session's scratch folder first and each text is profiled once.
 
     A NULL text counts as empty and fails; repeated rows are judged alike; an
     empty table gives no rows. A result column replaces an input column of the
     same name. Equal windows are found by 64-bit hashes, shortened by the bits
     that a position in the text needs."""
-    profiles = text_profiles(docs, text)
+    folder, profiled = scratch_folder(docs.sparkSession, "profiles"), text_profiles(docs, text)
+    profiled.write.parquet(folder)
+    profiles = docs.sparkSession.read.schema(profiled.schema).parquet(folder)
     return judge(profiles, language_references(profiles, lang), **bounds)
 
 
