@@ -13,53 +13,68 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARTS, CELLS, ROUNDS = 3, 8, 12
+# Longer lines are cut at the ends of sentences, each a paragraph of its own.
+LONG_LINE = 400
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit hashes of the lines with a character; none for NULL."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line != "")
-    return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
+    """Distinct 64-bit hashes of a text's paragraphs, which are its lines, or the
+    sentences of its long lines; none for NULL."""
+    parts = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.when(
+        F.length(line) > LONG_LINE, F.split(line, r"(?<=[.!?。])\s*(?=[^\s.!?。])")).otherwise(F.array(line)))
+    return F.array_distinct(F.transform(F.filter(F.flatten(parts), lambda part: part != ""), lambda part: F.xxhash64(part)))
 
 
-def _table(digests: str, cells: str) -> str:
-    """SQL of the cells (n, key, check) of an array of digests."""
-    return f"""transform(sequence(0L, {PARTS} * {cells} - 1L), c -> aggregate(
-        filter({digests}, k -> pmod(xxhash64(k, c div {cells}), {cells}) = c % {cells}),
-        named_struct('n', 0L, 'key', 0L, 'check', 0L),
-        (x, k) -> named_struct('n', x.n + 1L, 'key', x.key ^ k, 'check', x.check ^ xxhash64(k, 'check'))))"""
+def _entries(key: str, n: str, cells: str) -> str:
+    """SQL of what one digest puts into its cell of each part."""
+    return f"""transform(sequence(0L, {PARTS - 1}L), part -> named_struct(
+        'cell', part * {cells} + pmod(xxhash64({key}, part), {cells}), 'n', {n}, 'key', {key}, 'check', xxhash64({key}, 'check')))"""
+
+
+def _table(entries: str) -> str:
+    """SQL of the cells (cell, n, key, check) that an array of entries adds up to,
+    by cell and without those where all cancels out. Entries are sorted by cell
+    and each run is added up, so the work hardly grows faster than their number."""
+    return f"""transform(array(sort_array({entries})), e -> transform(
+        array(filter(transform(e, (x, i) -> if(i > 0 AND e[i - 1].cell = x.cell, -1, i)), i -> i >= 0)), starts ->
+        filter(transform(starts, (at, j) -> aggregate(
+            slice(e, at + 1, coalesce(get(starts, j + 1), size(e)) - at),
+            named_struct('cell', e[at].cell, 'n', 0L, 'key', 0L, 'check', 0L),
+            (sum, x) -> named_struct('cell', sum.cell, 'n', sum.n + x.n, 'key', sum.key ^ x.key, 'check', sum.check ^ x.check))),
+            x -> x.n != 0L OR x.key != 0L OR x.check != 0L))[0])[0]"""
+
+
+def _digest_table(digests: str, n: str, cells: str) -> str:
+    return _table(f"flatten(transform({digests}, k -> {_entries('k', n, cells)}))")
 
 
 def _difference(a: str, b: str, cells: str) -> str:
-    """SQL of the digests in only one of two arrays, recovered from the difference
-    of their tables; NULL if cells are left over."""
-    left = f"""zip_with({_table(a, cells)}, {_table(b, cells)}, (x, y) -> named_struct(
-        'n', x.n - y.n, 'key', x.key ^ y.key, 'check', x.check ^ y.check))"""
+    """SQL of the number of digests in only one of two arrays, recovered from the
+    difference of their tables; NULL if cells are left over."""
+    left = _table(f"concat({_digest_table(a, '1L', cells)}, {_digest_table(b, '-1L', cells)})")
     single = """array_distinct(transform(filter(s.cells, x -> abs(x.n) = 1L AND x.check = xxhash64(x.key, 'check')),
         x -> named_struct('n', x.n, 'key', x.key)))"""
-    peeled = f"""transform(array({single}), found -> named_struct(
-        'cells', if(size(found) = 0, s.cells, transform(s.cells, (x, c) -> aggregate(
-            filter(found, k -> pmod(xxhash64(k.key, CAST(c AS bigint) div {cells}), {cells}) = c % {cells}), x,
-            (y, k) -> named_struct('n', y.n - k.n, 'key', y.key ^ k.key, 'check', y.check ^ xxhash64(k.key, 'check'))))),
-        'found', concat(s.found, found)))[0]"""
-    return f"""aggregate(sequence(1, {ROUNDS}),
-        named_struct('cells', {left}, 'found', CAST(array() AS array<struct<n: bigint, key: bigint>>)),
-        (s, round) -> {peeled},
-        s -> if(exists(s.cells, x -> x.n != 0L OR x.key != 0L), NULL, s.found))"""
+    without = _table(f"concat(s.cells, flatten(transform(found, k -> {_entries('k.key', '-k.n', cells)})))")
+    return f"""aggregate(sequence(1, {ROUNDS}), named_struct('cells', {left}, 'found', 0),
+        (s, round) -> transform(array({single}), found -> if(size(found) = 0, s,
+            named_struct('cells', {without}, 'found', s.found + size(found))))[0],
+        s -> if(size(s.cells) > 0, NULL, s.found))"""
 
 
 def fingerprint(digests: str) -> Column:
     """The smallest table of a column of digests as text; equal for equal texts."""
-    return F.expr(f"array_join(transform({_table(digests, f'{CELLS}L')}, x -> concat(x.n, ':', lower(hex(x.key)))), ' ')")
+    return F.expr(f"""array_join(transform({_digest_table(digests, '1L', f'{CELLS}L')},
+        x -> concat(x.cell, ':', x.n, ':', lower(hex(x.key)))), ' ')""")
 
 
 def likeness(a: str, b: str) -> Column:
     """Share (0 to 1) of the paragraphs of two columns of digests that both texts
     have: 1 for equal sets, also if both are empty. The differing digests come
-    from the tables. If the smallest ones don't give them all away, tables with a
-    cell in each part for every paragraph do, or at last ones four times as large."""
+    from the tables. If the smallest ones don't give them all away, tables with
+    more cells in each part than there are paragraphs do, or at last larger ones."""
     both = f"CAST(size({a}) + size({b}) AS bigint)"
-    tries = ", ".join(_difference(a, b, cells) for cells in (f"{CELLS}L", f"greatest({both}, 1L)", f"(4L * {both} + 1L)"))
-    return F.expr(f"1D - coalesce(size(coalesce({tries})), {both}) / greatest({both}, 1L)")
+    tries = ", ".join(_difference(a, b, cells) for cells in (f"{CELLS}L", f"({both} + {CELLS}L)", f"(4L * {both} + 29L)"))
+    return F.expr(f"1D - coalesce({tries}, {both}) / greatest({both}, 1L)")
 
 
 def compare_versions(texts: DataFrame, old: str, new: str) -> DataFrame:

@@ -207,3 +207,10 @@ def test_likeness_counts_the_paragraphs_that_differ(spark):
         a, b = ({line for line in (text or "").split("\n") if line} for text in (row.old, row.new))
         assert row.near == pytest.approx(1 - len(a ^ b) / max(1, len(a) + len(b)))
         assert a != b or row.fingerprint == row.new_fingerprint
+
+
+def test_long_lines_are_compared_by_sentence(spark):
+    sentences = [f"Sentence number {k} of a long line ends here." for k in range(40)]
+    rows = [(" ".join(sentences), " ".join(sentences[:30] + ["Other words follow."]))]
+    row = fingerprints.compare_versions(spark.createDataFrame(rows, "old string, new string"), "old", "new").first()
+    assert row.near == pytest.approx(1 - 11 / 71)
