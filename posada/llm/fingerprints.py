@@ -44,14 +44,15 @@ def _table(entries: str) -> str:
             x -> x.n != 0L OR x.key != 0L OR x.check != 0L))[0])[0]"""
 
 
-def _digest_table(digests: str, n: str, cells: str) -> str:
-    return _table(f"flatten(transform({digests}, k -> {_entries('k', n, cells)}))")
+def _all_entries(digests: str, n: str, cells: str) -> str:
+    return f"flatten(transform({digests}, k -> {_entries('k', n, cells)}))"
 
 
 def _difference(a: str, b: str, cells: str) -> str:
     """SQL of the number of digests in only one of two arrays, recovered from the
-    difference of their tables; NULL if cells are left over."""
-    left = _table(f"concat({_digest_table(a, '1L', cells)}, {_digest_table(b, '-1L', cells)})")
+    difference of their tables; NULL if cells are left over. One pass adds the
+    entries of the first and takes away those of the second."""
+    left = _table(f"concat({_all_entries(a, '1L', cells)}, {_all_entries(b, '-1L', cells)})")
     single = """array_distinct(transform(filter(s.cells, x -> abs(x.n) = 1L AND x.check = xxhash64(x.key, 'check')),
         x -> named_struct('n', x.n, 'key', x.key)))"""
     without = _table(f"concat(s.cells, flatten(transform(found, k -> {_entries('k.key', '-k.n', cells)})))")
@@ -63,8 +64,8 @@ def _difference(a: str, b: str, cells: str) -> str:
 
 def fingerprint(digests: str) -> Column:
     """The smallest table of a column of digests as text; equal for equal texts."""
-    return F.expr(f"""array_join(transform({_digest_table(digests, '1L', f'{CELLS}L')},
-        x -> concat(x.cell, ':', x.n, ':', lower(hex(x.key)))), ' ')""")
+    table = _table(_all_entries(digests, "1L", f"{CELLS}L"))
+    return F.expr(f"CAST(transform({table}, x -> named_struct('cell', x.cell, 'n', x.n, 'key', x.key)) AS string)")
 
 
 def likeness(a: str, b: str) -> Column:
