@@ -1,11 +1,10 @@
 """Consecutive serial keys 1..N by a unique sort key, as a database sequence
 gives on insert, without numbering everything in one partition.
 
-Plan: sample the key's quantiles to cut it into ranges, count rows per range
-(a partial aggregation), turn the counts into starting offsets, and number
-rows within each range with ``row_number``. Each range is one task of roughly
-equal size, and the result depends only on the key values, never on how the
-input happens to be partitioned or ordered.
+Rows are divided into key ranges of about equal size and written with the number
+of their range. A small table of running counts gives each range its first key,
+and rows are numbered within their range. The result depends only on the key
+values, never on how the input happens to be partitioned or ordered.
 """
 
 from __future__ import annotations
@@ -13,33 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from posada.session import scratch_folder
+
 
 def assign_serial_keys(df: DataFrame, order_by: str, start: int = 1, ranges: int | None = None,
                        id_col: str = "serial_id") -> DataFrame:
     """Add ``id_col`` = position in ascending ``order_by`` order + start - 1.
 
-    ``order_by`` must be unique and non-NULL. Two small driver-side values are
-    collected: the range boundaries (``ranges - 1`` keys) and the row count per
-    range; both are bounded by ``ranges``, not by the data."""
+    ``order_by`` must be unique. The ranges (as many as shuffle partitions, unless
+    given) are written to the session's scratch folder, so that they stay the same
+    when rows are counted and numbered."""
     spark = df.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(df.approxQuantile(order_by, probs, 0.001))) if probs else []
-    key = F.col(order_by)
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(key > F.lit(b), 1).otherwise(0)
-    staged = df.withColumn("_range", bucket)
-    counts = {r["_range"]: r["n"] for r in staged.groupBy("_range").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = {}, start - 1
-    for r in sorted(counts):
-        offsets[r] = running
-        running += counts[r]
-    offset_map = F.create_map(*[x for r in sorted(offsets) for x in (F.lit(r), F.lit(offsets[r]))]) \
-        if offsets else F.create_map(F.lit(0), F.lit(start - 1))
-    within = Window.partitionBy("_range").orderBy(key)
-    return (staged.withColumn(id_col, (offset_map[F.col("_range")] + F.row_number().over(within)).cast("bigint"))
-            .drop("_range"))
+    folder = scratch_folder(spark, "ranges")
+    ranged = df.repartitionByRange(ranges, order_by).withColumn("_range", F.spark_partition_id())
+    ranged.write.parquet(folder)
+    written = spark.read.schema(ranged.schema).parquet(folder)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = written.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_first"))
+    within = Window.partitionBy("_range").orderBy(order_by)
+    numbered = written.withColumn(id_col, F.row_number().over(within)).join(firsts, "_range")
+    return numbered.withColumn(id_col, (F.col(id_col) + F.col("_first") + (start - 1)).cast("bigint")).drop("_range", "_first")
 
 
 # DuckDB reference SQL: employees numbered by id.

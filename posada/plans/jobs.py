@@ -183,7 +183,7 @@ def land_typed_tables(spark: SparkSession, folder: str, lake: str) -> DataFrame:
     read them through the ``posada.typed_lake`` session option. Returns the
     rows landed per table. The raw tables are always read here, whatever the
     session option says."""
-    from posada.plans.tables import TYPED_LAKE_OPTION, TYPED_TABLES
+    from posada.plans.tables import LAKE_SOURCE, TYPED_LAKE_OPTION, TYPED_TABLES
 
     previous = spark.conf.get(TYPED_LAKE_OPTION, None)
     spark.conf.unset(TYPED_LAKE_OPTION)
@@ -200,4 +200,5 @@ def land_typed_tables(spark: SparkSession, folder: str, lake: str) -> DataFrame:
         return name, spark.read.parquet(path).count()
 
     counts = run_concurrently([lambda n=n, df=df: land(n, df) for n, df in frames.items()])
+    write_snapshot(spark.createDataFrame([(folder.rstrip("/"),)], "folder string"), f"{lake.rstrip('/')}/{LAKE_SOURCE}")
     return spark.createDataFrame(counts, "table string, row_count bigint")

@@ -22,16 +22,24 @@ TYPED_LAKE_OPTION = "posada.typed_lake"
 TYPED_TABLES = ("reservations", "reservation_rejects", "rooms", "menus", "dishes", "employees", "hotels",
                 "restaurants", "relations")
 
+# The lake's table that names the raw folder it was landed from.
+LAKE_SOURCE = "source"
+
 
 class HotelTables:
     """Typed views of the raw tables in ``folder`` (or of the landed typed
-    tables named by ``posada.typed_lake``). Nothing is read until a query
+    tables named by ``posada.typed_lake``, which must have been landed from that
+    ``folder``). No other table is read until a query
     runs; every accessor returns a fresh lazy DataFrame."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.lake = spark.conf.get(TYPED_LAKE_OPTION, None) or None
+        if self.lake:
+            source = spark.read.schema("folder string").parquet(f"{self.lake.rstrip('/')}/{LAKE_SOURCE}").first()[0]
+            if source != folder.rstrip("/"):
+                raise ValueError(f"the typed lake {self.lake} was landed from {source}, not from {folder}")
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.folder, table)

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from posada.plans import ingest
+from posada.plans import ingest, landed
 from posada.sources.raw import TOPIC_SCHEMA
 from posada.streaming.customers import decode_customer_messages, encode_customer_messages
 from posada.streaming.menus import decode_menu_dish_messages, encode_menu_dish_messages
@@ -36,3 +36,10 @@ def test_menu_dish_messages_round_trip(spark, small_dir, workdir):
         "menu_id", "price", "available", "restaurant_id", "dish_id",
         F.col("dish_name").alias("name"), "ingredients", "allergens")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, matches.collect()), key=str)
+
+
+def test_sent_messages_are_those_encoded(spark, small_dir, workdir):
+    for send, encode in ((landed.send_customers, ingest.publish_customer_messages),
+                         (landed.send_menu_dishes, ingest.publish_menu_dish_messages)):
+        sent = send(spark, small_dir, os.path.join(workdir, send.__name__))
+        assert sorted(r.value for r in sent.collect()) == sorted(r.value for r in encode(spark, small_dir).collect())

@@ -10,7 +10,7 @@ from posada.operators import lines as ln
 from posada.operators import reservations as rs
 from posada.operators import serial as sr
 from posada.plans import analytics as an
-from posada.plans import ingest, kpis, marts, operations, quality
+from posada.plans import ingest, kpis, landed, marts, operations, quality
 from posada.reference_sql import with_shared_tables as w
 from posada.streaming import customers as cu
 from posada.streaming import menus as mn
@@ -22,6 +22,9 @@ CASES = [
     (ingest.typed_menus, ent.TYPED_MENUS_SQL),
     (ingest.typed_dishes, ent.TYPED_DISHES_SQL),
     (ingest.resolve_menu_dish_edges, w("SELECT * FROM edges")),
+    (landed.land_rooms, ent.TYPED_ROOMS_SQL),
+    (landed.land_menu_dish_edges, w("SELECT * FROM edges")),
+    (landed.dropped_relations, landed.DROPPED_RELATIONS_SQL),
     (ingest.match_menu_dishes, w("SELECT * FROM matches")),
     (ingest.dish_cooccurrence, w(gr.DISH_COOCCURRENCE_SQL)),
     (ingest.assign_serial_keys, sr.EMPLOYEE_SERIALS_SQL),
