@@ -1,17 +1,17 @@
 """A toxicity classifier over subword bags.
 
-Each word is a bag of hashed character n-grams, whose embeddings are averaged
-and fed to a linear softmax; a text is as toxic as its worst word. Embeddings
-and softmax are trained together in numpy. Words that were never seen, such as
-misspelt insults, still share most n-grams with known ones.
+A text is a bag of the hashed character n-grams of its words, whose embeddings
+are averaged and fed to a linear softmax. A long text is read in passages, each
+a bag of its own, and is as toxic as its worst passage, or a few insults would
+vanish in its average. Embeddings and softmax are trained together in numpy on
+the labels of whole texts. Words that were never seen, such as misspelt insults,
+still share most n-grams with known ones.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -22,6 +22,8 @@ from posada.llm.words import with_results
 
 GRAM_BYTES = (3, 4, 5, 6)
 BUCKET_BITS = 20
+# Texts are divided evenly into passages of about so many words.
+PASSAGE_WORDS = 150
 # Texts are processed in blocks of about so many bytes.
 BLOCK_BYTES = 1 << 19
 # Bytes between words: everything in ASCII but letters and digits.
@@ -88,6 +90,17 @@ def bags_of(texts: list[bytes]) -> Bags:
     return Bags(grams[real], starts, np.searchsorted(text_starts, word_starts, "right") - 1)
 
 
+def passages_of(texts: list[bytes]) -> Bags:
+    """The passages of the texts as bags. A text without a word has none."""
+    words = bags_of(texts)
+    total = np.bincount(words.text, minlength=len(texts))
+    place = np.arange(len(words.text)) - (np.cumsum(total) - total)[words.text]
+    passages = np.maximum(1, np.round(total / PASSAGE_WORDS).astype(np.int64))[words.text]
+    part = place * passages // total[words.text]
+    first = (place == 0) | (part != np.roll(part, 1))
+    return Bags(words.grams, words.starts[first], words.text[first])
+
+
 @dataclass
 class SubwordClassifier:
     """Embeddings of n-gram buckets, the softmax weights and its bias."""
@@ -100,101 +113,53 @@ class SubwordClassifier:
         # The softmax of two classes needs only the difference of their logits.
         self.margin = (self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])).astype(np.float32)
 
-    def worst_words(self, texts: Iterable[bytes | None]) -> np.ndarray:
-        """Mean margin of the worst word in each whole text; without a word, -inf."""
+    def score(self, texts: Iterable[bytes | None]) -> np.ndarray:
+        """Probability that each whole text is toxic; without a word, 0."""
         texts = list(texts)
         worst = np.full(len(texts), -np.inf)
         for first, block in _blocks(texts):
-            bags = bags_of(block)
+            bags = passages_of(block)
             if len(bags.starts):
                 mean = np.add.reduceat(self.margin[bags.grams], bags.starts) / bags.sizes
                 np.maximum.at(worst, first + bags.text, mean)
-        return worst
+        return 1 / (1 + np.exp(-np.clip(worst + self.bias[1] - self.bias[0], -700, 700)))
 
-    def score(self, texts: Iterable[bytes | None]) -> np.ndarray:
-        """Probability that each whole text is toxic; without a word, 0."""
-        return 1 / (1 + np.exp(-np.clip(self.worst_words(texts) + self.bias[1] - self.bias[0], -700, 700)))
-
-    def calibrate(self, texts: list[bytes], toxic: np.ndarray, clean_weight: float = 5.0) -> SubwordClassifier:
-        """Set the bias so that a probability of one half parts the labelled texts
-        best, where a wrong alarm counts ``clean_weight`` times a miss."""
-        margins = self.worst_words(texts)
-        order = np.argsort(margins)
-        alarms = clean_weight * np.cumsum((toxic[order] == 0)[::-1])[::-1]
-        cost = np.append(alarms, 0) + np.concatenate(([0], np.cumsum(toxic[order] == 1)))
-        best = np.nonzero(cost == cost.min())[0]
-        cut = int(best[len(best) // 2])
-        edges = margins[order[max(cut - 1, 0)]], margins[order[min(cut, len(order) - 1)]]
-        finite = [x for x in edges if np.isfinite(x)]
-        threshold = sum(finite) / len(finite) if finite else 0.0
-        return SubwordClassifier(self.embeddings, self.weights, np.array([threshold, -threshold]) / 2)
-
-
-def _without_copies(texts: list[list[bytes]]) -> list[int]:
-    """Numbers of the texts (as words) that are no near copies of earlier ones:
-    of their eight least hashes of word triples, four or more would be known."""
-    kept, known = [], set()
-    for k, words in enumerate(texts):
-        sketch = sorted({crc32(b" ".join(words[i:i + 3])) for i in range(max(1, len(words) - 2))})[:8]
-        if 2 * sum(h in known for h in sketch) < len(sketch):
-            kept.append(k)
-        known.update(sketch)
-    return kept
-
-
-def telling_words(texts: list[bytes], toxic: np.ndarray, least_texts: int = 4,
-                  least_share: float = 0.01) -> tuple[list[bytes], np.ndarray]:
-    """All words of the labelled texts, and whether each marks toxic ones: it is
-    in ``least_texts`` and in ``least_share`` of them or more, and hardly in
-    others. Near copies of a text don't count, or each word of a toxic text with
-    many copies would look telling."""
-    table = bytes(32 if between else k for k, between in enumerate(_BETWEEN))
-    split = [text.lower().translate(table).split() for text in texts]
-    kept = _without_copies(split)
-    found: tuple[Counter, Counter] = (Counter(), Counter())
-    for k in kept:
-        found[int(toxic[k])].update(set(split[k]))
-    least = max(least_texts, least_share * int(toxic[kept].sum()))
-    words = sorted(found[0].keys() | found[1].keys())
-    return words, np.array([found[1][w] >= max(least, 20 * found[0][w]) for w in words], bool)
-
-
-def train(texts: list[bytes], toxic: np.ndarray, epochs: int = 3, dimensions: int = 4, rate: float = 0.5,
-          batch: int = 4096, seed: int = 7) -> SubwordClassifier:
-    """Fit the classifier to labelled texts: the words that tell toxic texts from
-    others are the toxic examples, all other words the clean ones. Both classes
-    weigh the same in every gradient step, whose size adapts to each weight. The
-    bias is calibrated on whole texts last. Without a telling word no text is toxic."""
+
+def train(texts: list[bytes], toxic: np.ndarray, epochs: int = 40, dimensions: int = 4, rate: float = 10_000.0,
+          batch: int = 128, seed: int = 7) -> SubwordClassifier:
+    """Fit embeddings and softmax to the labels of whole texts by gradient
+    descent, in which both classes weigh the same. The worst passage of a text
+    answers for its label. An n-gram gets only its small share of a passage's
+    gradient, so the ``rate`` is large. Without a toxic text no text is toxic."""
     rng = np.random.default_rng(seed)
-    words, marks = telling_words(texts, toxic)
-    buckets = 1 << BUCKET_BITS
-    embeddings = rng.normal(0, 0.01, (buckets, dimensions)).astype(np.float32)
+    embeddings = rng.normal(0, 0.01, (1 << BUCKET_BITS, dimensions)).astype(np.float32)
     weights, bias = rng.normal(0, 1, (dimensions, 2)), np.zeros(2)
-    squares = np.full((buckets, dimensions), 1e-8, np.float32)
-    clean, bad = np.nonzero(~marks)[0], np.nonzero(marks)[0]
-    for _ in range(epochs if len(bad) else 0):
-        for at in range(0, len(clean), batch):
-            if at == 0:
-                rng.shuffle(clean)
-            some = clean[at:at + batch]
-            chosen = np.concatenate((some, rng.choice(bad, min(len(bad), batch // 4), replace=False)))
-            bags = bags_of([words[k] for k in chosen])
-            target, sizes = marks[chosen[bags.text]].astype(float), bags.sizes[:, None]
-            hidden = np.add.reduceat(embeddings[bags.grams], bags.starts, axis=0) / sizes
-            logits = hidden @ weights + bias
-            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-            error = odds / odds.sum(axis=1, keepdims=True) - np.stack([1 - target, target], axis=1)
-            error *= np.where(target > 0, 0.5 / max(target.sum(), 1), 0.5 / max((1 - target).sum(), 1))[:, None]
-            touched, where = np.unique(bags.grams, return_inverse=True)
-            each = np.repeat(error @ weights.T / sizes, sizes[:, 0], axis=0)
-            step = np.stack([np.bincount(where, each[:, d]) for d in range(dimensions)], axis=1)
-            squares[touched] += step ** 2
-            embeddings[touched] -= rate * step / np.sqrt(squares[touched])
-            weights -= rate * hidden.T @ error
-            bias -= rate * error.sum(axis=0)
-    if not len(bad):
-        return SubwordClassifier(embeddings, weights, np.array([5.0, -5.0]))
-    return SubwordClassifier(embeddings, weights, bias).calibrate(texts, toxic)
+    if not toxic.any():
+        return SubwordClassifier(np.zeros_like(embeddings), weights, np.array([5.0, -5.0]))
+    share = len(toxic) / 2 / np.maximum(np.bincount(toxic, minlength=2), 1)
+    order, batches = rng.permutation(len(texts)), []
+    for at in range(0, len(order), batch):
+        chosen = order[at:at + batch]
+        bags = passages_of([texts[k] for k in chosen])
+        if len(bags.starts):
+            buckets, where = np.unique(bags.grams, return_inverse=True)
+            batches.append((buckets, Bags(where.astype(np.int32), bags.starts, bags.text), toxic[chosen]))
+    for _ in range(epochs):
+        for k in rng.permutation(len(batches)):
+            buckets, bags, target = batches[k]
+            # All embeddings move along the difference of the weights, so one number for each n-gram is enough.
+            known, toward = embeddings[buckets], weights[:, 1] - weights[:, 0]
+            mean = np.add.reduceat((known @ toward)[bags.grams], bags.starts) / bags.sizes
+            worst = np.full(len(target), -np.inf)
+            np.maximum.at(worst, bags.text, mean)
+            odds = 1 / (1 + np.exp(-np.clip(worst + bias[1] - bias[0], -50, 50)))
+            error = np.where(np.isfinite(worst), (odds - target) * share[target] / len(target), 0.0)
+            each = error[bags.text] * (mean == worst[bags.text]) / bags.sizes
+            step = np.bincount(bags.grams, np.repeat(each, bags.sizes), minlength=len(buckets))
+            embeddings[buckets] -= rate * np.outer(step, toward)
+            weights -= 0.1 * np.outer(step @ known, [-1, 1])
+            bias -= 0.5 * error.sum() * np.array([-1, 1])
+    return SubwordClassifier(embeddings, weights, bias)
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id",

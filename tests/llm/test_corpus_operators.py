@@ -178,6 +178,21 @@ def test_toxicity_finds_misspelt_insults(odd_docs):
     assert len(scores) == len(ODD_TEXTS) + 1 and all(0 <= s <= 1 for s in scores)
 
 
+def test_toxicity_tells_many_telling_words_from_one():
+    """Made-up words: those that begin with "grolm" are rare one by one. Toxic texts
+    hold five of them, and every other text holds one."""
+    rng = random.Random(11)
+    endings = ["".join(rng.choice("aeiourstln") for _ in range(3)) for _ in range(200)]
+    toxic = np.arange(500) % 4 == 0
+    texts = []
+    for bad in toxic:
+        words = ["".join(rng.choice("aeiourstln") for _ in range(6)) for _ in range(80)]
+        words[::17] = ["grolm" + rng.choice(endings) if bad or k == 0 else "plain" for k in range(5)]
+        texts.append(" ".join(words).encode())
+    model = toxicity.train(texts[:400], toxic[:400].astype(int))
+    assert ((model.score(texts[400:]) >= 0.5) == toxic[400:]).mean() >= 0.95
+
+
 def test_language_of_unseen_text(odd_docs):
     rng = random.Random(9)
     letters = {"xx": "aeiou mnrl", "yy": "kzptq wgbx"}
