@@ -1,9 +1,9 @@
 """Finds known license notices in documents.
 
-Documents are read in overlapping windows of words, and each window keeps the
-least hashes of its five-word shingles. A template that shares one of them with
-a document is a candidate; it is found if the whole document holds most of its
-shingles. Everything is a column expression on the document's own row.
+Every five-word shingle of a document is looked up, so a notice of five words is
+found in a text of any length. A template that shares one with a document is a
+candidate; it is found if the whole document holds most of its shingles.
+Everything is a column expression on the document's own row.
 """
 
 from __future__ import annotations
@@ -31,31 +31,22 @@ NOTICES = {
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
 }
 
-WINDOW_WORDS = 16
-# Each hash kept of a window is a band of its own. Windows whose shingles are alike
-# by 0.8 miss each other in all four with a probability of 0.2 ** 4 = 0.0016.
-BANDS = 4
-SHINGLES = """transform(slice({0}, 1, greatest(size({0}) - 4, 0)),
-    (w, i) -> xxhash64(w, {0}[i + 1], {0}[i + 2], {0}[i + 3], {0}[i + 4]))"""
+# Left out, so that a notice is found inside a sentence, a comment or a list.
+PUNCTUATION = ".,;:!?\"'()*#/"
+SHINGLES = """array_distinct(transform(slice(words, 1, greatest(size(words) - 4, 0)),
+    (w, i) -> xxhash64(w, words[i + 1], words[i + 2], words[i + 3], words[i + 4])))"""
 
 
-def _band_keys(step: int) -> Column:
-    """Band hashes of all windows of the column text. Windows start every
-    ``step`` words of a sentence or line; a shorter one is a window itself."""
-    return F.expr(f"""array_distinct(flatten(flatten(transform(
-        transform(split(text, '\\\\n|(?<=[.!?])\\\\s+'), part -> split(trim(part), '\\\\s+')),
-        part -> transform(sequence(0, greatest(size(part) - {WINDOW_WORDS} + {step} - 1, 0), {step}),
-            at -> transform(array(slice(part, at + 1, {WINDOW_WORDS})),
-                piece -> slice(sort_array({SHINGLES.format('piece')}), 1, {BANDS}))[0])))))""")
+def _plain_words(text: Column) -> Column:
+    """Words in lower case without punctuation, across line breaks."""
+    return words_of(F.translate(F.lower(text), PUNCTUATION, ""))
 
 
-def template_hashes(spark: SparkSession, notices: dict[str, str]) -> list[tuple[str, list[int], list[int]]]:
-    """Name, band hashes and shingles of each template. The templates' windows
-    start at every word, so that some window lines up with a document's."""
-    rows = spark.createDataFrame(list(notices.items()), "name string, text string").withColumn("text", F.lower("text"))
-    hashed = rows.withColumn("words", words_of(F.col("text"))).select(
-        "name", _band_keys(1).alias("keys"), F.array_distinct(F.expr(SHINGLES.format("words"))).alias("shingles"))
-    return [(r[0], r[1], r[2]) for r in hashed.collect() if r[2]]
+def template_shingles(spark: SparkSession, notices: dict[str, str]) -> list[tuple[str, list[int]]]:
+    """Name and shingles of each template that has any."""
+    rows = spark.createDataFrame(list(notices.items()), "name string, text string")
+    hashed = rows.withColumn("words", _plain_words(F.col("text"))).select("name", F.expr(SHINGLES))
+    return [(r[0], r[1]) for r in hashed.collect() if r[1]]
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, text: str = "text",
@@ -64,24 +55,23 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, text:
     ``license`` and ``containment``, the share of the template's distinct
     shingles that the whole text holds, ``least_containment`` or more.
 
-    Case doesn't count. NULL and short texts hold no template; repeated rows are
-    found alike; an empty table gives no rows. Input columns named like a result
-    are replaced. Templates are few and given, so they travel in the query."""
-    templates = template_hashes(docs.sparkSession, NOTICES if notices is None else notices)
-    packed = docs.select(F.struct("*").alias("row"), F.lower(F.coalesce(F.col(text), F.lit(""))).alias("text"))
-    # The generator keeps the filter from computing the windows a second time.
-    keyed = packed.select(F.inline(F.array(F.struct("row", "text", _band_keys(WINDOW_WORDS // 2).alias("keys")))))
-    every = sorted({key for _, keys, _ in templates for key in keys})
+    Case, punctuation and line breaks don't count. NULL and short texts hold no
+    template; repeated rows are found alike; an empty table gives no rows. Input
+    columns named like a result are replaced. Templates are few and given, so
+    they travel in the query."""
+    templates = template_shingles(docs.sparkSession, NOTICES if notices is None else notices)
+    packed = docs.select(F.struct("*").alias("row"), _plain_words(F.col(text)).alias("words"))
+    # The generator keeps the filter from computing the shingles a second time.
+    shingled = packed.select(F.inline(F.array(F.struct("row", F.expr(SHINGLES).alias("shingles")))))
+    every = sorted({shingle for _, shingles in templates for shingle in shingles})
 
     def longs(values: list[int]) -> Column:
         return F.array(*map(F.lit, values)).cast("array<bigint>")
 
-    near = keyed.filter(F.arrays_overlap("keys", longs(every))).withColumn("words", words_of(F.col("text")))
-    shingled = near.select("row", "keys", F.array_distinct(F.expr(SHINGLES.format("words"))).alias("shingles"))
-    found = F.array(*(F.struct(F.lit(name).alias("license"), F.when(
-        F.arrays_overlap("keys", longs(keys)),
+    near = shingled.filter(F.arrays_overlap("shingles", longs(every)))
+    found = F.array(*(F.struct(F.lit(name).alias("license"), (
         F.size(F.array_intersect("shingles", longs(shingles))) / len(shingles)).alias("containment"))
-        for name, keys, shingles in templates))
+        for name, shingles in templates))
     kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in ("license", "containment")]
-    return (shingled.select("row", F.inline(found)).filter(F.col("containment") >= least_containment)
+    return (near.select("row", F.inline(found)).filter(F.col("containment") >= least_containment)
             .select(*kept, "license", "containment"))

@@ -213,6 +213,14 @@ def test_licenses(spark, odd_docs):
     assert licenses.find_licenses(odd_docs).count() == 0
 
 
+def test_short_licenses_inside_sentences_and_across_lines(spark):
+    words = [f"word{k}" for k in range(40)]
+    texts = [" ".join([*words[:k], "released under the MIT License,", *words[k:]]) for k in range(20)]
+    texts.append("Licensed under the Apache\nLicense, Version 2.0.")
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted((r.doc_id, r.license) for r in found.collect()) == [(k, "MIT") for k in range(20)] + [(20, "Apache-2.0")]
+
+
 def test_likeness_counts_the_paragraphs_that_differ(spark):
     rng = random.Random(10)
     versions = [("\n".join(str(rng.randrange(top)) for _ in range(rng.randrange(60))) or None,
