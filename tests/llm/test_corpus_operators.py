@@ -59,6 +59,18 @@ def test_quality_keeps_prose_and_drops_symbols(spark):
     assert kept == set(range(20))
 
 
+def test_quality_expects_common_words_of_long_texts(spark):
+    """Equal distances: chance in a short text, but not in a long one."""
+    shares = [1.0] + [0.0] * 8, [0.5, 0.5]
+    rows = [(("x",), n, 0, 0, 0, 0, shares[0], [0.76, 0.24]) for n in (60, 5000)]
+    profiles = spark.createDataFrame(rows, "row struct<id string>, n_words long, word_chars long, n_symbols long, "
+                                           "n_dup_lines long, n_repeat_words long, characters array<double>, "
+                                           "frequent array<double>")
+    judged = {r.n_words: r for r in quality.judge(profiles, {"en": shares}).collect()}
+    assert 0.15 < judged[60].word_distance < 0.295
+    assert judged[60].kept and not judged[5000].kept
+
+
 def test_boilerplate_lines_are_relative_to_their_site(spark):
     pages = [(f"{site}", f"menu\nstory {site} {i}\n\n menu ") for site in "ab" for i in range(20)]
     pages += [("b", "story b 0\nonly here"), (None, "menu\nx"), ("a", None)]
