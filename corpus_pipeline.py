@@ -13,6 +13,9 @@ from posada.llm import boilerplate, packing, quality, simhash, toxicity
 from posada.llm.queries import table, tokenizer_path, toxicity_model
 from posada.session import scratch_folder
 
+# A source is no web site with a menu on each page: a line in so small a share of
+# its documents is already a repeat.
+REPEATED_SHARE = 0.01
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -29,7 +32,7 @@ def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that their source repeats; none is lost."""
-    cleaned = boilerplate.drop_boilerplate(docs, "source", "text")
+    cleaned = boilerplate.drop_boilerplate(docs, "source", "text", REPEATED_SHARE, copies_once=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 

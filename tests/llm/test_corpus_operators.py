@@ -83,6 +83,16 @@ def test_boilerplate_lines_are_relative_to_their_site(spark):
     assert boilerplate.drop_boilerplate(docs.limit(0), "site", "text").count() == 0
 
 
+def test_repeated_lines_of_a_source_but_not_its_copies(spark):
+    import corpus_pipeline
+
+    texts = [f"story {k}\nmore {k}" + "\nshare this" * (k < 12) for k in range(400)] + ["a copied\ntext of\nthree lines"] * 30
+    docs = spark.createDataFrame([(k, t, "en", "s", len(t)) for k, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert got == {k: t.replace("\nshare this", "") for k, t in enumerate(texts)}
+
+
 def test_visible_lines(spark):
     html = "<title>T</title><script>x</script><p>a <b>b</b> &amp;lt;</p><!-- no --><li>c</li>"
     row = spark.createDataFrame([(html,)], "h string").select(boilerplate.visible_lines(F.col("h"))).first()
