@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARTS, CELLS, ROUNDS = 3, 8, 12
-# Longer lines are cut at the ends of sentences, each a paragraph of its own.
-LONG_LINE = 400
+# Where a line is cut: at the ends of sentences, and between some words
+# by their letters alone. As no length counts, an edit changes only the pieces it touches.
+CUTS = r"(?<=[.!?。])\s*(?=[^\s.!?。])|(?<=[，；：、])|(?<=[st])\s+(?=[cp])"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit hashes of a text's paragraphs, which are its lines, or the
-    sentences of its long lines; none for NULL."""
-    parts = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.when(
-        F.length(line) > LONG_LINE, F.split(line, r"(?<=[.!?。])\s*(?=[^\s.!?。])")).otherwise(F.array(line)))
-    return F.array_distinct(F.transform(F.filter(F.flatten(parts), lambda part: part != ""), lambda part: F.xxhash64(part)))
+    """Distinct 64-bit hashes of a text's paragraphs, which are the pieces of its
+    lines between ``CUTS``; none for NULL."""
+    parts = F.split(F.coalesce(text, F.lit("")), rf"\n|{CUTS}")
+    return F.array_distinct(F.transform(F.filter(parts, lambda part: part != ""), lambda part: F.xxhash64(part)))
 
 
 def _entries(key: str, n: str, cells: str) -> str:

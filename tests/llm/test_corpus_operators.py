@@ -259,3 +259,10 @@ def test_long_lines_are_compared_by_sentence(spark):
     rows = [(" ".join(sentences), " ".join(sentences[:30] + ["Other words follow."]))]
     row = fingerprints.compare_versions(spark.createDataFrame(rows, "old string, new string"), "old", "new").first()
     assert row.near == pytest.approx(1 - 11 / 71)
+
+
+def test_an_edit_changes_only_the_pieces_of_a_short_line_that_it_touches(spark):
+    start = "The river runs past the old mill, and the miller counts all his sacks at dawn"
+    rows = [(f"{start}. Then he rests.", f"{start}. Then he sings."), (f"{start} or noon", f"{start} or {'later ' * 80}")]
+    compared = fingerprints.compare_versions(spark.createDataFrame(rows, "old string, new string"), "old", "new")
+    assert all(0.5 <= row.near < 1 for row in compared.collect())
