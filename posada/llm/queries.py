@@ -7,12 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posada.llm import boilerplate, bpe, language, licenses, packing, quality, simhash, toxicity
+from posada.llm import boilerplate, bpe, contamination, language, licenses, packing, quality, simhash, toxicity
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
+    "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
@@ -93,3 +94,13 @@ def find_license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Known license notices in every document."""
     return licenses.find_licenses(table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "license", "containment")
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, and a digest
+    of the items that they come from."""
+    found = contamination.find_contamination(table(spark, folder, "documents").select("doc_id", "text"),
+                                             table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
