@@ -113,7 +113,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, length: int = 10, text
 
     met = (written.select("digest", F.inline("profile.kept")).join(known, ["length", "shingle"])
            .groupBy("digest").agg(F.collect_set(F.struct("length", "place", "around", "ids")).alias("met")))
-    texts = docs.select(digest, F.col(text).alias("text")).join(met, "digest").dropDuplicates(["digest"])
+    texts = docs.select(digest, F.col(text).alias("text")).groupBy("digest").agg(F.any_value("text").alias("text")).join(met, "digest")
     spans = ", ".join(f"transform(filter(met, m -> m.length = {n}), m -> {_extended('w', n)})" for n in lengths)
     spans = F.expr(_let(word_hashes("text"), "w", f"array_sort(filter(concat({spans}), x -> x IS NOT NULL))"))
     n_hit = F.expr("""aggregate(spans, named_struct('n', 0L, 'upto', -1), (s, x) -> named_struct(

@@ -51,7 +51,7 @@ def drop_site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
-    found = simhash.near_duplicates(table(spark, folder, "documents").select("doc_id", "text"))
+    found = simhash.near_duplicates(table(spark, folder, "documents").select("doc_id", "text"), with_text=False)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -64,7 +64,7 @@ def pack_all_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.SubwordClassifier:
     """The classifier, fitted to labelled documents whose id's CRC-32 is not a
     multiple of five; the others stay out for measuring it."""
-    return toxicity.train(*toxicity.training_sample(docs.filter(~held_out(5, 0)), labels))
+    return toxicity.train(*toxicity.training_sample(docs, labels.filter(~held_out(5, 0))))
 
 
 def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

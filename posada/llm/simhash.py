@@ -104,17 +104,9 @@ def fingerprint_links(fingerprints: DataFrame, distance: int) -> DataFrame:
             .filter("a != b").distinct())
 
 
-def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle_words: int = 3,
-                    distance: int = 3) -> DataFrame:
-    """Every row of ``docs`` with fingerprint (bigint) and component_id, the
-    least ``doc_id`` among the documents that links of at most ``distance``
-    differing bits reach from it.
-
-    A NULL text counts as empty; empty texts have fingerprint 0, linked like any
-    other. Equal texts and repeated rows share a fingerprint, which is compared
-    only once. A NULL id is ignored in component_id unless the component has no
-    other. An empty table gives no rows. The rows are written to the session's
-    scratch folder with their fingerprints, so each text is hashed once."""
+def _fingerprinted(docs: DataFrame, text: str, doc_id: str, shingle_words: int) -> DataFrame:
+    """``docs`` as ``row``, written once with fingerprint, id, a hash of the text and
+    a number for each row."""
     spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "simhash")
 
     @F.pandas_udf("bigint")
@@ -122,24 +114,49 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         for texts in batches:
             yield pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
 
-    hashed = docs.select(F.struct("*").alias("row"), fingerprint(F.col(text).cast("binary")).alias("fingerprint"))
+    hashed = docs.select(F.struct("*").alias("row"), fingerprint(F.col(text).cast("binary")).alias("fingerprint"),
+                         F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), F.monotonically_increasing_id().alias("number"))
     hashed.write.parquet(folder)
-    rows = spark.read.schema(hashed.schema).parquet(folder)
-    least = rows.groupBy("fingerprint").agg(F.min(f"row.{doc_id}").alias("least"))
+    return spark.read.schema(hashed.schema).parquet(folder)
+
+
+def _components(rows: DataFrame, distance: int) -> DataFrame:
+    """The component of each distinct fingerprint, and the least id in it."""
+    least = rows.groupBy("fingerprint").agg(F.min("id").alias("least"))
     components = connected_components(fingerprint_links(least.select("fingerprint"), distance))
     labelled = least.join(components.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
-    of_fingerprint = labelled.join(smallest, "component").select("fingerprint", "component", "component_id")
-    return with_results(rows.join(of_fingerprint, "fingerprint"), ["fingerprint", "component", "component_id"])
+    return labelled.join(smallest, "component").select("fingerprint", "component", "component_id")
+
+
+def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle_words: int = 3,
+                    distance: int = 3, with_text: bool = True) -> DataFrame:
+    """Every row of ``docs`` with fingerprint (bigint) and component_id, the
+    least ``doc_id`` among the documents that links of at most ``distance``
+    differing bits reach from it.
+
+    A NULL text counts as empty; empty texts have fingerprint 0, linked like any
+    other. Equal texts and repeated rows share a fingerprint, which is compared
+    only once. A NULL id is ignored in component_id unless the component has no
+    other. An empty table gives no rows. Columns of ``docs`` that are named like a
+    result give way to it. The rows are written to the session's scratch folder with
+    their fingerprints, so each text is hashed once. Without ``with_text`` the texts
+    are left out, and none is shuffled."""
+    rows = _fingerprinted(docs, text, doc_id, shingle_words)
+    kept = [F.col(f"row.`{name}`") for name in docs.columns if with_text or name != text]
+    found = rows.select(F.struct(*kept).alias("row"), "fingerprint").join(_components(rows, distance), "fingerprint")
+    return with_results(found, ["fingerprint", "component", "component_id"])
 
 
 def one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle_words: int = 3,
                 distance: int = 3) -> DataFrame:
-    """One row of ``docs`` from each component of :func:`near_duplicates`: the one
-    with the least id, and of several such the least text hash. NULL ids come
-    last. Rows of a component are reduced before the shuffle, however many."""
-    found = near_duplicates(docs, text, doc_id, shingle_words, distance)
-    order = F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.xxhash64(text))
-    return (found.groupBy("component").agg(F.min_by(F.struct(*docs.columns), order).alias("row"))
-            .select("row.*"))
+    """One row of ``docs`` from each component of :func:`near_duplicates`, unchanged:
+    the one with the least id, and of several such the least text hash. NULL ids come
+    last. The rows to keep are chosen by ids and fingerprints, however many there are
+    in a component; only then are texts joined to them."""
+    rows = _fingerprinted(docs, text, doc_id, shingle_words)
+    order = F.struct(F.col("id").isNull(), "id", "text_hash", "number")
+    first = (rows.select("fingerprint", "id", "text_hash", "number").join(_components(rows, distance), "fingerprint")
+             .groupBy("component").agg(F.min_by("number", order).alias("number")))
+    return rows.select("row", "number").join(first, "number").select("row.*")

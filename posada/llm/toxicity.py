@@ -164,14 +164,17 @@ def train(texts: list[bytes], toxic: np.ndarray, epochs: int = 40, dimensions: i
 
 def training_sample(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id",
                     label: str = "toxic", per_class: int = 1500, longest: int = 30_000) -> tuple[list[bytes], np.ndarray]:
-    """At most ``per_class`` labelled texts of either class, chosen by a hash of
-    their id among those of up to ``longest`` characters."""
-    marked = labels.groupBy(F.col(doc_id).alias("id")).agg(F.max(label).alias("label")).filter("label IN (0, 1)")
-    known = (docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("content"))
-             .filter(F.length(docs[text]) <= longest).join(marked, "id"))
-    rows = [r for k in (0, 1) for r in known.filter(F.col("label") == k)
-            .orderBy(F.xxhash64("id"), "content").limit(per_class).select("content", "label").collect()]
-    return [bytes(r[0]) for r in rows], np.array([r[1] for r in rows], np.int64)
+    """The texts of at most ``per_class`` labelled ids of either class, chosen by a
+    hash of the id, without those that ``docs`` lacks or that have over ``longest``
+    characters. The ids are chosen from ``labels`` alone, so no other text moves.
+    Of repeated ids the least text counts."""
+    marked = labels.groupBy(F.col(doc_id).alias("id")).agg(F.max(label).alias("label")).filter("id IS NOT NULL AND label IN (0, 1)")
+    chosen = [tuple(r) for k in (0, 1) for r in marked.filter(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(per_class).collect()]
+    few = docs.sparkSession.createDataFrame(chosen, marked.schema)
+    known = docs.filter(F.length(text) <= longest).select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("content")).join(
+        F.broadcast(few), "id")
+    rows = known.groupBy("id", "label").agg(F.min("content").alias("content")).orderBy("id").collect()
+    return [bytes(r.content) for r in rows], np.array([r.label for r in rows], np.int64)
 
 
 def score_toxicity(docs: DataFrame, model: SubwordClassifier, text: str = "text") -> DataFrame:
