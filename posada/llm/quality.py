@@ -120,12 +120,12 @@ def quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang", **bou
     folder, profiled = scratch_folder(docs.sparkSession, "profiles"), text_profiles(docs, text)
     profiled.write.parquet(folder)
     profiles = docs.sparkSession.read.schema(profiled.schema).parquet(folder)
-    return judge(profiles, language_references(profiles, lang), **bounds)
+    return judge(profiles, language_references(profiles, lang), lang=lang, **bounds)
 
 
 def judge(profiles: DataFrame, references: dict[str, tuple[list[float], list[float]]], min_words: int = 50,
           max_repeated: float = 0.5, max_character_distance: float = 0.25,
-          max_word_distance: float = 0.295, long_word_distance: float = 0.06, word_noise: float = 2.5) -> DataFrame:
+          max_word_distance: float = 0.295, long_word_distance: float = 0.15, word_noise: float = 1.2, lang: str | None = None) -> DataFrame:
     """The rows behind :func:`text_profiles` with
 
     - n_words, word_chars (their characters), n_symbols (``#*$%&|<>``),
@@ -142,7 +142,8 @@ def judge(profiles: DataFrame, references: dict[str, tuple[list[float], list[flo
     The shares of words in a short text vary by chance, so the bound of
     word_distance falls with the length: ``long_word_distance`` + ``word_noise``
     / sqrt(n_words), and at most ``max_word_distance``, since a text without any
-    common word is hardly further away.
+    common word is hardly further away. Texts that the column ``lang`` marks as a
+    language without a reference are not held against the words of others.
     """
     def nearest(name: str, k: int) -> Column:
         each = [jensen_shannon(F.col(name), F.array(*map(F.lit, shares[k]))) for shares in references.values()]
@@ -150,8 +151,8 @@ def judge(profiles: DataFrame, references: dict[str, tuple[list[float], list[flo
 
     base_failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     word_bound = F.least(F.lit(max_word_distance), long_word_distance + word_noise / F.sqrt(F.greatest("n_words", F.lit(1))))
-    unlike = ((F.col("character_distance") > max_character_distance)
-              | (F.col("word_distance") > word_bound))
+    comparable = F.coalesce(F.col(f"row.{lang}").isin(*references), F.lit(True)) if lang else F.lit(True)
+    unlike = (F.col("character_distance") > max_character_distance) | (comparable & (F.col("word_distance") > word_bound))
     judged = (profiles.select("row", *COUNTS, nearest("characters", 0).alias("character_distance"),
                               nearest("frequent", 1).alias("word_distance"))
               .withColumn("base_failed", base_failed)

@@ -36,8 +36,8 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     profiles = quality.text_profiles(table(spark, folder, "documents").select("doc_id", "text", "lang"))
     profiles = profiles.withColumn("row", F.col("row").dropFields("text")).checkpoint()
-    return quality.judge(profiles, quality.language_references(profiles)).select("doc_id", *quality.COUNTS, "base_failed", "kept",
-                                              "character_distance", "word_distance")
+    return quality.judge(profiles, quality.language_references(profiles), lang="lang").select(
+        "doc_id", *quality.COUNTS, "base_failed", "kept", "character_distance", "word_distance")
 
 
 def drop_site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
