@@ -56,11 +56,12 @@ _WS_CHARS = " \t\r\n\f\u000b"
 # The whole valid layout over the raw block: ``\n\s*`` before each label skips
 # the line break, any blank lines and the next line's leading white space, and
 # ``[^\n]*`` takes the rest of the line, trailing white space included.
-LAYOUT_PATTERN = (
+LAYOUT_START = (
     r"\A\s*\*\*\* Reserva [0-9]+ \*\*\*[^\S\n]*"
     + "".join(rf"\n\s*{label}:[^\n]*" for label in FIELD_LABELS)
-    + rf"(\n\s*{DISH_LABEL}:[^\n]*)?\s*\z"
+    + rf"(?:\n\s*{DISH_LABEL}:[^\n]*)?"
 )
+LAYOUT_PATTERN = LAYOUT_START + r"\s*\z"
 
 
 def _is_valid(block: Column) -> Column:

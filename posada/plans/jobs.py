@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posada.operators.reservations import parse_reservation_blocks, reservation_block_rejects
+from posada.operators.reservations import RESERVATION_COLUMNS, classify_blocks
 from posada.plans import analytics, marts
 from posada.plans.tables import HotelTables
+from posada.session import scratch_folder
 from posada.sources import jdbc
 from posada.sources.lake import run_concurrently, write_snapshot
 from posada.streaming.reservations import read_reservation_files
@@ -19,10 +20,13 @@ from posada.streaming.reservations import read_reservation_files
 
 def land_reservations(spark: SparkSession, text_path: str, reservations_table: str, quarantine_table: str) -> None:
     """Parse the reservation text files, replace the landed reservations
-    table and replace the quarantine table of rejected blocks."""
-    blocks = read_reservation_files(spark, text_path)
-    write_snapshot(parse_reservation_blocks(blocks), reservations_table)
-    write_snapshot(reservation_block_rejects(blocks), quarantine_table)
+    table and replace the quarantine table of rejected blocks. The text is read
+    and matched once for both."""
+    classified, staged = classify_blocks(read_reservation_files(spark, text_path)), scratch_folder(spark, "blocks")
+    classified.withColumn("block", F.when(~F.col("is_valid"), F.col("block"))).write.parquet(staged)
+    blocks = spark.read.schema(classified.schema).parquet(staged)
+    write_snapshot(blocks.filter("is_valid").select(*RESERVATION_COLUMNS), reservations_table)
+    write_snapshot(blocks.filter("NOT is_valid").select("source_file", "block"), quarantine_table)
 
 
 # The analysts' per-question projections: view name, source table, columns.

@@ -7,6 +7,7 @@ self-contained statement."""
 
 from __future__ import annotations
 
+from posada.operators.corrections import CURRENT_RESERVATIONS_SQL
 from posada.operators.entities import (
     LOCATED_RESERVATIONS_SQL,
     STAFF_LINKS_SQL,
@@ -21,6 +22,7 @@ from posada.operators.reservations import PARSED_RESERVATIONS_SQL
 # that the raw table ``menus`` stays reachable.
 SHARED_TABLES = (
     ("reservations", PARSED_RESERVATIONS_SQL),
+    ("current_reservations", CURRENT_RESERVATIONS_SQL),
     ("rooms", TYPED_ROOMS_SQL),
     ("menus_typed", TYPED_MENUS_SQL),
     ("dishes", TYPED_DISHES_SQL),
@@ -32,6 +34,8 @@ SHARED_TABLES = (
 
 
 def with_shared_tables(query: str) -> str:
-    """Prefix ``query`` with the shared tables as common table expressions."""
+    """Prefix ``query`` with the shared tables as common table expressions; it may
+    have some of its own."""
     ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in SHARED_TABLES)
-    return f"WITH {ctes}\n{query}"
+    own = query.strip()
+    return f"WITH {ctes},\n{own[5:]}" if own.startswith("WITH ") else f"WITH {ctes}\n{query}"

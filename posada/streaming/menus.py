@@ -17,14 +17,14 @@ DECODED_COLUMNS = ("kafka_offset", "menu_id", "price", "available", "restaurant_
                    "dish_id", "dish_name", "ingredients", "allergens")
 
 
-def decode_menu_dish_messages(messages: DataFrame) -> DataFrame:
-    """Typed menu and dish columns per message. Leaves are read as text and
+def decode_menu_dish_messages(messages: DataFrame, keep: tuple[str, ...] = ("kafka_offset",)) -> DataFrame:
+    """Typed menu and dish columns per message, after the columns to ``keep``. Leaves are read as text and
     typed after, so ``"12.5"`` and ``12.5`` agree and ``12,50`` is NULL. As
     for customers, the JSON is parsed once per message inside a generator."""
     msg = F.struct(parse_json_object(F.col("value"), MENU_DISH_MESSAGE_SCHEMA).alias("_msg"))
     m, p = F.col("_msg.m"), F.col("_msg.p")
-    return messages.select("kafka_offset", F.inline(F.array(msg))).select(
-        "kafka_offset",
+    return messages.select(*keep, F.inline(F.array(msg))).select(
+        *keep,
         parse_long(m["id_menu"]).alias("menu_id"),
         parse_decimal(m["precio"]).alias("price"),
         parse_flag(m["disponibilidad"]).alias("available"),

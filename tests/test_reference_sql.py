@@ -10,7 +10,7 @@ from posada.operators import lines as ln
 from posada.operators import reservations as rs
 from posada.operators import serial as sr
 from posada.plans import analytics as an
-from posada.plans import ingest, kpis, landed, marts, operations, quality
+from posada.plans import bookings, ingest, kitchen, kpis, landed, marts, operations, quality
 from posada.reference_sql import with_shared_tables as w
 from posada.streaming import customers as cu
 from posada.streaming import menus as mn
@@ -76,6 +76,12 @@ CASES = [
     (operations.repeat_guest_rate, w(operations.REPEAT_GUEST_RATE_SQL)),
     (operations.restaurant_demand_vs_menus, w(operations.RESTAURANT_DEMAND_VS_MENUS_SQL)),
     (operations.room_stay_gaps, w(operations.ROOM_STAY_GAPS_SQL)),
+    (bookings.apply_reservation_corrections, w("SELECT * FROM current_reservations")),
+    (bookings.free_room_calendar, w(bookings.FREE_ROOM_CALENDAR_SQL)),
+    (bookings.room_type_upgrade_revenue, w(bookings.UPGRADE_REVENUE_SQL)),
+    (kitchen.kitchen_ingredient_demand, w(kitchen.INGREDIENT_DEMAND_SQL)),
+    (kitchen.dietary_conflict_alerts, w(kitchen.DIETARY_CONFLICTS_SQL)),
+    (kitchen.restaurant_revenue_estimate, w(kitchen.RESTAURANT_REVENUE_SQL)),
 ]
 
 
