@@ -107,41 +107,16 @@ def append_customer_documents(spark, path: str, table: str) -> None:
     load_customer_documents(spark, path).write.mode("append").parquet(table)
 
 
-def _versions_root(table: str) -> str:
-    return table.rstrip("/")
+def read_current_profiles(spark, table: str) -> DataFrame:
+    """The customer table written by ``upsert_profiles``."""
+    return spark.read.parquet(table).drop("bucket")
 
 
-def read_current_profiles(spark, table: str) -> DataFrame:
-    """The newest version of the customer table written by ``upsert_profiles``."""
-    versions = spark.read.parquet(_versions_root(table))
-    newest = versions.agg(F.max("version")).scalar()
-    return versions.filter(F.col("version") == newest).drop("version")
-
-
-def upsert_profiles(spark, decoded: DataFrame, table: str) -> int:
-    """Merge decoded customer messages into the customer table: new customers
-    are inserted, customers with a message of greater offset are replaced.
-    Each run writes the merged table as a new version (a Parquet folder cannot
-    be overwritten while it is being read); rerunning over the same messages
-    writes the same rows again. Returns the version written."""
-    from pyspark.errors import AnalysisException
-
-    incoming = latest_profiles(decoded)
-    try:
-        versions = spark.read.parquet(_versions_root(table))
-        newest = versions.agg(F.max("version")).first()[0]
-        # Merges that found no customer leave versions without rows.
-        current = None if newest is None else versions.filter(F.col("version") == newest).drop("version")
-        version = 0 if newest is None else int(newest) + 1
-    except AnalysisException as err:
-        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        current, version = None, 0
-    merged = incoming
-    if current is not None:
-        cols = [c for c in incoming.columns if c != "customer_id"]
-        both = current.select(*incoming.columns).unionByName(incoming)
-        merged = (both.groupBy("customer_id").agg(F.max_by(F.struct(*cols), "last_offset").alias("_p"))
-                  .select("customer_id", *[F.col(f"_p.{c}").alias(c) for c in cols]))
-    merged.write.mode("overwrite").parquet(f"{_versions_root(table)}/version={version}")
-    return version
+def upsert_profiles(decoded: DataFrame, table: str) -> None:
+    """Merge decoded customer messages into the customer table: new customers are
+    inserted, customers with a message of greater offset are replaced. Only the
+    buckets of these customers are rewritten, and merging messages again changes
+    nothing."""
+    from posada.streaming.stateful import merge_latest
+
+    merge_latest(latest_profiles(decoded), "customer_id", "last_offset", table)

@@ -1,168 +1,84 @@
 """Stateful stream operators: first-occurrence de-duplication, latest value
 per key, running counts, and event-time daily counts.
 
-State lives in Spark's state store and is checkpointed with the query, so a
-restart resumes where it stopped. Per-key functions receive their group as an
-iterator of Arrow batches and fold it batch by batch, so a very hot key is
-streamed through its task rather than held in memory at once.
+What a stream must remember is an ordinary stored table, which each micro-batch
+joins and updates with built-in functions. A retried batch finds its own earlier
+try and does no harm.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from posada.sources.partitions import bucket_of, open_table, read_or_empty, replace_partitions, touched
 from posada.streaming.topics import run_available
 
-# The per-key functions below run in Python workers; shipping them by value
-# lets the jobs run even where this package is installed on the driver only.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # -- first occurrence of each message value ----------------------------------
 
-DEDUPE_OUTPUT = "kafka_offset long, kafka_timestamp timestamp, value string"
-DEDUPE_STATE = "first_offset long"
-
-
-def _first_occurrence(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["kafka_offset"].idxmin()]
-        if best is None or row["kafka_offset"] < best["kafka_offset"]:
-            best = row
-    if best is None or state.exists:
-        return
-    state.update((int(best["kafka_offset"]),))
-    yield pd.DataFrame({"kafka_offset": [int(best["kafka_offset"])],
-                        "kafka_timestamp": [best["kafka_timestamp"]], "value": [best["value"]]})
-
-
-def dedupe_messages(messages: DataFrame) -> DataFrame:
-    """Each distinct message value once, as its first (smallest-offset)
-    message. State holds one offset per distinct value, keyed by the value's
-    SHA-256 digest, with no time limit on how far back a repeat is caught.
-    Within a micro-batch the smallest offset wins; across micro-batches the
-    topic's delivery order is relied on (later batches carry later offsets)."""
-    keyed = messages.select("kafka_offset", "kafka_timestamp", "value",
-                            F.sha2(F.col("value"), 256).alias("value_digest"))
-    return keyed.groupBy("value_digest").applyInPandasWithState(
-        _first_occurrence, DEDUPE_OUTPUT, DEDUPE_STATE, "append", GroupStateTimeout.NoTimeout)
+UNIQUE_SCHEMA = "kafka_offset bigint, kafka_timestamp timestamp, value string, value_digest string, batch_id bigint"
 
 
 def dedupe_to_parquet(messages: DataFrame, output: str, checkpoint: str):
-    return run_available(dedupe_messages(messages).writeStream.format("parquet").outputMode("append")
-                         .option("path", output).option("checkpointLocation", checkpoint))
+    """Append each distinct message value once, as its first (smallest-offset) message.
+
+    A batch is reduced to its first messages, and those whose SHA-256 digest an
+    earlier batch wrote are dropped. The output is its own index: only its column of
+    digests is read, and there is no limit on how far back a repeat is caught. Across
+    batches the topic's delivery order is relied on (later ones carry later offsets)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = F.min_by(F.struct("kafka_offset", "kafka_timestamp", "value"), "kafka_offset").alias("m")
+        firsts = batch.groupBy(F.sha2("value", 256).alias("value_digest")).agg(first).select("m.*", "value_digest")
+        seen = read_or_empty(batch.sparkSession, output, UNIQUE_SCHEMA).filter(F.col("batch_id") < batch_id).select("value_digest")
+        firsts.join(seen, "value_digest", "left_anti").write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
 
+    return run_available(messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
-# -- latest row per key, kept as a change log --------------------------------
 
-def _latest_folder(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/batch_id={batch_id}"
+def read_unique(spark, output: str) -> DataFrame:
+    return spark.read.schema(UNIQUE_SCHEMA).parquet(output).drop("value_digest", "batch_id")
 
 
-def latest_rows(changes: DataFrame, key: str, order: str) -> DataFrame:
-    """Compact a change log to the row with the greatest ``order`` per key."""
-    cols = [c for c in changes.columns if c not in (key, "batch_id")]
-    latest = changes.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
+# -- latest row per key -------------------------------------------------------
+
+def latest_rows(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """The row with the greatest ``order`` per key."""
+    cols = [c for c in rows.columns if c != key]
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
     return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def upsert_latest(stream: DataFrame, key: str, order: str, table: str, checkpoint: str):
-    """Keep ``table`` holding the latest row per key by ``order``.
+def merge_latest(changes: DataFrame, key: str, order: str, table: str) -> None:
+    """Merge rows into a stored table of the latest row per key, rewriting only the
+    buckets of their keys. Merging rows again changes nothing."""
+    changes = latest_rows(changes, key, order).withColumn("bucket", bucket_of(key))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in changes.schema)
+    stored = touched(open_table(changes.sparkSession, table, schema, "bucket"), changes, "bucket")
+    replace_partitions(latest_rows(stored.unionByName(changes), key, order), table, "bucket")
 
-    Each micro-batch is first reduced to its latest row per key, then written
-    as that batch's slice of a change log (overwriting the slice, so a retried
-    batch is idempotent). Reading the table compacts the log with
-    ``latest_rows``; rerunning over the same messages changes nothing. Slices
-    are named by batch id, so one table belongs to one checkpoint."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        latest_rows(batch, key, order).write.mode("overwrite").parquet(_latest_folder(table, batch_id))
 
-    return run_available(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+def upsert_latest(stream: DataFrame, key: str, order: str, table: str, checkpoint: str):
+    """Keep ``table`` holding the latest row per key by ``order``. It holds no older
+    rows, however long the stream runs."""
+    return run_available(stream.writeStream.foreachBatch(lambda batch, _: merge_latest(batch, key, order, table))
+                         .option("checkpointLocation", checkpoint))
 
 
-def read_latest(spark, table: str, key: str, order: str) -> DataFrame:
-    return latest_rows(spark.read.parquet(table), key, order)
+def read_latest(spark, table: str) -> DataFrame:
+    return spark.read.parquet(table).drop("bucket")
 
 
 # -- running count of keys under their latest category ------------------------
 
-CATEGORY_CHANGE_OUTPUT = "category string, delta long"
-CATEGORY_STATE = "last_offset long, category string"
-
-
-def _category_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["kafka_offset"].idxmax()]
-        if best is None or row["kafka_offset"] > best["kafka_offset"]:
-            best = row
-    if best is None:
-        return
-    new_offset, new_category = int(best["kafka_offset"]), best["category"]
-    if isinstance(new_category, float):
-        new_category = None
-    deltas = []
-    if state.exists:
-        old_offset, old_category = state.get
-        if old_offset >= new_offset:
-            return
-        if old_category == new_category:
-            state.update((new_offset, new_category))
-            return
-        deltas.append((old_category, -1))
-    deltas.append((new_category, 1))
-    state.update((new_offset, new_category))
-    yield pd.DataFrame(deltas, columns=["category", "delta"])
-
-
-def category_changes(rows: DataFrame, key: str, category: str) -> DataFrame:
-    """Per key, +1 for its new category and -1 for the one it left, emitted
-    only when the key's latest category (by offset) changes."""
-    return (rows.filter(F.col(key).isNotNull())
-            .select(key, "kafka_offset", F.col(category).alias("category"))
-            .groupBy(key).applyInPandasWithState(
-                _category_changes, CATEGORY_CHANGE_OUTPUT, CATEGORY_STATE, "append", GroupStateTimeout.NoTimeout))
-
-
-def running_counts(changes: DataFrame, table: str, checkpoint: str):
-    """After every micro-batch, write the updated count per category as that
-    batch's snapshot: the previous snapshot plus the batch's changes."""
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        delta = batch.groupBy("category").agg(F.sum("delta").alias("n"))
-        try:
-            snapshots = spark.read.parquet(table)
-            previous = snapshots.filter(F.col("batch_id") < batch_id)
-            last = previous.agg(F.max("batch_id")).scalar()
-            base = previous.filter(F.col("batch_id") == last).select("category", F.col("customer_count").alias("n"))
-            combined = base.unionByName(delta)
-        except AnalysisException as err:
-            if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-            combined = delta
-        counts = (combined.groupBy("category").agg(F.sum("n").alias("customer_count"))
-                  .filter(F.col("customer_count") > 0))
-        counts.write.mode("overwrite").parquet(_latest_folder(table, batch_id))
-
-    return run_available(changes.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint))
+def running_counts(rows: DataFrame, key: str, category: str, table: str, checkpoint: str):
+    """Follow how many keys each category has, every key under its latest category.
+    The latest category per key is stored; one narrow aggregation over it counts."""
+    latest = rows.filter(F.col(key).isNotNull()).select(key, F.col(category).alias("category"), "kafka_offset")
+    return upsert_latest(latest, key, "kafka_offset", table, checkpoint)
 
 
 def read_running_counts(spark, table: str) -> DataFrame:
-    snapshots = spark.read.parquet(table)
-    last = snapshots.agg(F.max("batch_id")).scalar()
-    return snapshots.filter(F.col("batch_id") == last).drop("batch_id")
+    return read_latest(spark, table).groupBy("category").agg(F.count(F.lit(1)).alias("customer_count"))
 
 
 # -- event-time daily counts -------------------------------------------------

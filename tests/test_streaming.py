@@ -82,7 +82,7 @@ def test_running_preference_counts_follow_latest_message(spark, workdir):
     def run():
         rows = decode_customer_messages(subscribe(spark, "t", location=topic)).withColumn(
             "dietary_preference", canonical_meal_preference(F.col("dietary_preference")))
-        stateful.running_counts(stateful.category_changes(rows, "customer_id", "dietary_preference"), table, ckpt)
+        stateful.running_counts(rows, "customer_id", "dietary_preference", table, ckpt)
 
     write_topic(spark, topic, MESSAGES[:3])
     run()
@@ -133,7 +133,7 @@ def test_latest_row_upsert_is_idempotent(spark, workdir):
         rows = decode_customer_messages(subscribe(spark, "t", location=topic)).filter(
             F.col("customer_id").isNotNull()).select("customer_id", "name", "kafka_offset")
         stateful.upsert_latest(rows, "customer_id", "kafka_offset", table, os.path.join(workdir, checkpoint))
-        return sorted(tuple(r) for r in stateful.read_latest(spark, table, "customer_id", "kafka_offset").collect())
+        return sorted(tuple(r) for r in stateful.read_latest(spark, table).collect())
 
     first = run("ckpt1")
     assert first == [(1, "Guest B", 4), (2, "Guest", 1), (44, None, 6)]
@@ -158,23 +158,26 @@ def test_profile_upsert_inserts_replaces_and_is_idempotent(spark, workdir):
     def msgs(rows):
         return decode_customer_messages(spark.createDataFrame([(o, 0, ts, v) for o, v, ts in rows], TOPIC_SCHEMA))
 
-    upsert_profiles(spark, msgs(MESSAGES[:3]), table)
+    upsert_profiles(msgs(MESSAGES[:3]), table)
     first = {r.customer_id: (r.name, r.last_offset) for r in read_current_profiles(spark, table).collect()}
     assert first == {1: ("Guest", 2), 2: ("Guest", 1)}
-    upsert_profiles(spark, msgs(MESSAGES[:3]), table)
+    upsert_profiles(msgs(MESSAGES[:3]), table)
     assert {r.customer_id: (r.name, r.last_offset) for r in read_current_profiles(spark, table).collect()} == first
-    upsert_profiles(spark, msgs(MESSAGES[3:]), table)
+    upsert_profiles(msgs(MESSAGES[3:]), table)
     after = {r.customer_id: (r.name, r.last_offset) for r in read_current_profiles(spark, table).collect()}
     assert after == {1: ("Guest B", 4), 2: ("Guest", 1), 44: (None, 6)}
 
 
-def test_profile_versions_are_numbered(spark, workdir):
+def test_profile_table_does_not_grow_with_merges(spark, workdir):
     from posada.streaming.customers import upsert_profiles
 
     table = os.path.join(workdir, "customers")
     msgs = decode_customer_messages(spark.createDataFrame([(o, 0, ts, v) for o, v, ts in MESSAGES], TOPIC_SCHEMA))
-    assert [upsert_profiles(spark, msgs, table) for _ in range(3)] == [0, 1, 2]
-    assert sorted(os.listdir(table)) == ["version=0", "version=1", "version=2"]
+    counts = []
+    for _ in range(3):
+        upsert_profiles(msgs, table)
+        counts.append(sum(name.endswith(".parquet") for _, _, files in os.walk(table) for name in files))
+    assert counts[0] == counts[1] == counts[2] > 0
 
 
 def test_reservation_files_stream_once_each_with_quarantine(spark, workdir):

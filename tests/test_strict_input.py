@@ -43,7 +43,7 @@ def test_merge_after_one_without_customers(spark, workdir):
     def merge(offset, value):
         messages = spark.createDataFrame([(offset, value)], "kafka_offset long, value string").withColumn(
             "kafka_timestamp", F.timestamp_seconds(F.lit(0)))
-        upsert_profiles(spark, decode_customer_messages(messages), os.path.join(workdir, "profiles"))
+        upsert_profiles(decode_customer_messages(messages), os.path.join(workdir, "profiles"))
 
     merge(1, "no json")
     merge(2, '{"_id": "x", "id_cliente": 5, "nombre": "Ana"}')
