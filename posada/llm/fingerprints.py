@@ -80,10 +80,12 @@ def likeness(a: str, b: str) -> Column:
     return F.expr(f"1D - coalesce({tries}, {plain}) / greatest({both}, 1L)")
 
 
-def compare_versions(texts: DataFrame, old: str, new: str) -> DataFrame:
+def compare_versions(texts: DataFrame, old: str, new: str, known: str | None = None) -> DataFrame:
     """Every row with old_digests, new_digests, fingerprint, new_fingerprint and
     near, the likeness of both versions. NULL texts count as empty; a repeated
-    paragraph counts once; an empty table gives no rows."""
-    digested = texts.withColumns({"old_digests": paragraph_digests(F.col(old)), "new_digests": paragraph_digests(F.col(new))})
+    paragraph counts once; an empty table gives no rows. ``known`` may name a column
+    that has the digests of the old version already."""
+    old_digests = F.col(known) if known else paragraph_digests(F.col(old))
+    digested = texts.withColumns({"old_digests": old_digests, "new_digests": paragraph_digests(F.col(new))})
     return digested.withColumns({"fingerprint": fingerprint("old_digests"), "new_fingerprint": fingerprint("new_digests"),
                                  "near": likeness("old_digests", "new_digests")})
