@@ -266,3 +266,24 @@ def test_an_edit_changes_only_the_pieces_of_a_short_line_that_it_touches(spark):
     rows = [(f"{start}. Then he rests.", f"{start}. Then he sings."), (f"{start} or noon", f"{start} or {'later ' * 80}")]
     compared = fingerprints.compare_versions(spark.createDataFrame(rows, "old string, new string"), "old", "new")
     assert all(0.5 <= row.near < 1 for row in compared.collect())
+
+
+def test_licenses_match_a_comparison_with_every_template(spark):
+    """Notices with changed words, made up for the test, between words of no notice."""
+    def shingles(text):
+        words = re.findall(r"\S+", text.lower().translate(str.maketrans("", "", licenses.PUNCTUATION)))
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    rng = random.Random(12)
+    texts = []
+    for notice in licenses.NOTICES.values():
+        for changes in (0, 0, 1, 2, 4):
+            words = notice.split()
+            for _ in range(changes):
+                words[rng.choice([0, -1, rng.randrange(len(words))])] = f"new{rng.randrange(99)}"
+            texts.append(" ".join([f"w{rng.randrange(99)}" for _ in range(rng.randrange(40))] + words + ["end"] * rng.randrange(9)))
+    expected = {(k, name, round(held, 9)) for k, text in enumerate(texts) for name, notice in licenses.NOTICES.items()
+                if (held := len(shingles(notice) & shingles(text)) / len(shingles(notice))) >= 0.8}
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license, round(r.containment, 9)) for r in found} == expected
+    assert len(found) == len(expected) > 2 * len(licenses.NOTICES)
