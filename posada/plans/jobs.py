@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from posada.functions.text import MEAL_PREFERENCES
 from posada.operators.reservations import RESERVATION_COLUMNS, classify_blocks
 from posada.plans import analytics, marts
 from posada.plans.tables import HotelTables
@@ -119,8 +120,17 @@ def answer_questions(mart_frames: dict[str, DataFrame], spark: SparkSession, fol
     }
 
 
-def read_marts(spark: SparkSession, url: str, properties: dict) -> dict[str, DataFrame]:
-    return {table: spark.read.jdbc(url, table, properties=properties) for table in marts.MART_TABLES.values()}
+def read_marts(spark: SparkSession, url: str, properties: dict, partitions: int = 8) -> dict[str, DataFrame]:
+    """The marts in the reporting database, keyed by table name. Each is read by
+    several tasks: over ranges of its numeric key, or, where it has only the meal
+    preference, by preference."""
+    like = [f"\"meal_preference\" LIKE '{preference}'" for preference in MEAL_PREFERENCES]  # large texts know no "="
+    by_preference = [*like, f'"meal_preference" IS NULL OR NOT ({" OR ".join(like)})']
+    keys = {"mart_restaurant_performance": "restaurant_id", "mart_reservation_patterns": "reservation_id",
+            "mart_staff_occupancy": "hotel_id"}
+    return {table: jdbc.read_table_parallel(spark, url, table, keys[mart], partitions, properties) if mart in keys
+            else spark.read.jdbc(url, table, predicates=by_preference, properties=properties)
+            for mart, table in marts.MART_TABLES.items()}
 
 
 def snapshot_staff(spark: SparkSession, url: str, properties: dict, employees_table: str, hotels_table: str,
