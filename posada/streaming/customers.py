@@ -95,10 +95,15 @@ FROM (SELECT customer_id, m,
 
 def load_customer_documents(spark, path: str) -> DataFrame:
     """Customers from JSON array files (one array per file, read in parallel
-    across files) with the declared document schema; repeats stay repeated."""
+    across files) with the declared document schema; repeats stay repeated.
+
+    Ids are read as variants: for every number that it reads as text, Spark would go
+    back to the file and read a whole buffer again."""
     from posada.sources.files import scan_json_arrays
 
-    docs = scan_json_arrays(spark, path, CUSTOMER_DOCUMENT_SCHEMA)
+    docs = scan_json_arrays(spark, path, CUSTOMER_DOCUMENT_SCHEMA.replace("id_cliente string", "id_cliente variant"))
+    is_id = F.schema_of_variant("id_cliente").isin("BIGINT", "STRING")
+    docs = docs.withColumn("id_cliente", F.when(is_id, F.try_variant_get("id_cliente", "$", "string")))
     return docs.select(*customer_fields(F.struct(*docs.columns)))
 
 

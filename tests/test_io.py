@@ -114,3 +114,14 @@ def test_customer_documents_load_typed(spark, workdir):
     append_customer_documents(spark, folder, table)
     append_customer_documents(spark, folder, table)
     assert spark.read.parquet(table).count() == 8
+
+
+def test_only_integers_are_customer_ids(spark, workdir):
+    # Made-up ids; only 7 and "8" are integers that fit.
+    ids = ["7", '"8"', "7.0", "true", "null", '{"a": 7}', "[7]", "1e1", '"x"', "12345678901234567890"]
+    with open(os.path.join(workdir, "ids.json"), "w") as fh:
+        fh.write("[" + ",".join(f'{{"id_cliente": {x}, "nombre": "{k}"}}' for k, x in enumerate(ids)) + ', {"nombre": "none"}]')
+    from posada.streaming.customers import load_customer_documents
+
+    found = {r.name: r.customer_id for r in load_customer_documents(spark, os.path.join(workdir, "ids.json")).collect()}
+    assert len(found) == 11 and {k: v for k, v in found.items() if v is not None} == {"0": 7, "1": 8}
