@@ -22,9 +22,10 @@ def reservation_versions(reservations: DataFrame, corrections_file: str = CORREC
     - decided: whether the reservation_id has exactly one candidate.
 
     Copies of a version count once, whatever files they are in, so neither sending a
-    block again nor the order of blocks and files changes anything."""
+    block again nor the order of blocks and files changes anything. Rows are shuffled
+    once, by reservation_id, for both the copies and the versions."""
     from_file = F.max(F.coalesce(F.col("source_file") == corrections_file, F.lit(False))).alias("resent")
-    versions = reservations.groupBy(*VERSION_COLUMNS).agg(from_file)
+    versions = reservations.repartition("reservation_id").groupBy(*VERSION_COLUMNS).agg(from_file)
     of_id = Window.partitionBy("reservation_id")
     counted = versions.select("*", F.count(F.lit(1)).over(of_id).alias("versions"), F.count_if("resent").over(of_id).alias("resends"))
     return counted.select(

@@ -75,19 +75,29 @@ def restaurant_revenue_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and their estimated revenue per restaurant and arrival month. A dish
     costs the mean price of the restaurant's menus that offer it, each at its price
     last published before the guest arrives, or else the one in the menu file."""
-    tables = HotelTables(spark, folder)
-    orders = (_orders(apply_reservation_corrections(spark, folder)).filter("arrival_date IS NOT NULL")
-              .groupBy("restaurant_id", "dish_name", F.col("arrival_date").alias("day")).agg(F.count(F.lit(1)).alias("orders")))
-    offers = ingest.match_menu_dishes(spark, folder).select("restaurant_id", F.col("name").alias("dish_name"), "menu_id", "price").distinct()
-    messages = decode_menu_dish_messages(tables.raw("menus_stream"), keep=("kafka_offset", "kafka_timestamp"))
-    offered = prices_on(orders.drop("orders").join(offers, ["restaurant_id", "dish_name"]), messages.select(
-        "menu_id", F.col("price").alias("published"), "kafka_timestamp", "kafka_offset"))
-    values = offered.groupBy("restaurant_id", "dish_name", "day").agg(
-        F.avg(F.coalesce("published_price", "price").cast("double")).alias("value"))
-    return (orders.join(values, ["restaurant_id", "dish_name", "day"], "left")
-            .groupBy("restaurant_id", month_start(F.col("day")).alias("month"))
-            .agg(F.sum("orders").alias("order_count"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("orders"))), F.lit(0)).alias("unpriced_orders"),
-                 F.coalesce(F.sum(F.col("orders") * F.col("value")), F.lit(0.0)).alias("revenue")))
+    current = _orders(apply_reservation_corrections(spark, folder)).filter("arrival_date IS NOT NULL")
+    offers = ingest.match_menu_dishes(spark, folder).select("restaurant_id", F.col("name").alias("dish_name"), "menu_id", "price")
+    messages = decode_menu_dish_messages(HotelTables(spark, folder).raw("menus_stream"), keep=("kafka_offset", "kafka_timestamp"))
+    return monthly_revenue(current, offers, messages.select("menu_id", F.col("price").alias("published"), "kafka_timestamp", "kafka_offset"))
+
+
+def monthly_revenue(orders: DataFrame, offers: DataFrame, messages: DataFrame) -> DataFrame:
+    """Orders, those without a value and the others' revenue per restaurant and month.
+
+    Orders of a dish and day are valued together and keep their number on the way, so
+    they needn't meet their values again: only monthly sums are joined. Orders and offers
+    are shuffled by restaurant and dish once, for both their grouping and the join."""
+    dish = ["restaurant_id", "dish_name"]
+    per_day = orders.repartition(*dish).groupBy("restaurant_id", "dish_name", F.col("arrival_date").alias("day")).agg(F.count(F.lit(1)).alias("orders"))
+    values = (prices_on(per_day.join(offers.repartition(*dish).distinct(), dish), messages)
+              .groupBy("restaurant_id", "dish_name", "day")
+              .agg(F.max("orders").alias("orders"), F.avg(F.coalesce("published_price", "price").cast("double")).alias("value")))
+    valued = (values.filter("value IS NOT NULL").groupBy("restaurant_id", month_start(F.col("day")).alias("month"))
+              .agg(F.sum("orders").alias("valued"), F.sum(F.col("orders") * F.col("value")).alias("revenue")))
+    months = orders.groupBy("restaurant_id", month_start(F.col("arrival_date")).alias("month")).agg(F.count(F.lit(1)).alias("order_count"))
+    return months.join(valued, ["restaurant_id", "month"], "left").select(
+        "restaurant_id", "month", "order_count", (F.col("order_count") - F.coalesce("valued", F.lit(0))).alias("unpriced_orders"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
 
 
 # DuckDB reference SQL over the shared tables.

@@ -11,7 +11,7 @@ from posada.operators.profile import profile_columns
 from posada.operators.reservations import RESERVATION_COLUMNS
 from posada.plans.estimates import forecast_arrivals, medians_without_own
 from posada.plans.jobs import land_reservations
-from posada.plans.kitchen import prices_on
+from posada.plans.kitchen import monthly_revenue, prices_on
 from posada.sources.lake import LandingEntry, land_datasets, read_landed
 
 DAY = dt.date(2024, 1, 1)
@@ -36,6 +36,12 @@ def test_corrections_decide_and_the_undecidable_go_to_review(spark):
         assert review == [(3, 2, True), (3, 3, True), (4, 2, False), (4, 3, True), (4, 4, True)]
 
 
+def test_versions_need_one_shuffle(spark):
+    schema = ", ".join(f"{c} {'date' if 'date' in c else 'string' if c[-2:] != 'id' else 'long'}" for c in RESERVATION_COLUMNS)
+    versions = reservation_versions(spark.createDataFrame([reservation(1, 2, "a")], schema))
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def random_stays(spark, n, rooms):
     rng = random.Random(n)
     stays = []
@@ -106,6 +112,17 @@ def test_prices_as_published_before_the_day(spark):
     assert {r.extra: r.published_price for r in prices_on(wanted, messages).collect()} == {2: None, 3: 6.0, 4: 6.0, 5: 7.0, 9: 7.0, 0: None}
 
 
+def test_monthly_revenue_counts_every_order_once(spark):
+    orders = spark.createDataFrame([(1, "Paella", DAY), (1, "Paella", DAY), (1, "Sopa", DAY), (1, "Flan", DAY), (2, "Sopa", DAY)],
+                                   "restaurant_id long, dish_name string, arrival_date date")
+    offers = spark.createDataFrame([(1, "Paella", 5, 10.0), (1, "Paella", 5, 10.0), (1, "Paella", 6, 20.0), (1, "Flan", 7, None)],
+                                   "restaurant_id long, dish_name string, menu_id long, price double")
+    messages = spark.createDataFrame([(6, 40.0, dt.datetime(2000, 1, 1), 1)],
+                                     "menu_id long, published double, kafka_timestamp timestamp, kafka_offset long")
+    month = DAY.replace(day=1)
+    assert sorted(map(tuple, monthly_revenue(orders, offers, messages).collect())) == [(1, month, 4, 2, 50.0), (2, month, 1, 1, 0.0)]
+
+
 def test_landed_files_keep_every_text(spark, workdir):
     texts = ["", None, " a ", "a,b", '"', '""', "\\", '\\"', "x\ny", "x\r\ny", "\r", "\\N", "null", "é", "é", "#c", " "]
     rows = spark.createDataFrame([(i, t, DAY if i % 2 else None) for i, t in enumerate(texts)], "n long, t string, d date")
