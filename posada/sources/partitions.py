@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS = 64
+# Rows that a task writes, about. It sorts them by partition first, so this bounds its memory.
+TASK_ROWS = 250_000
 
 
 def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
@@ -31,6 +33,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _replace(rows: DataFrame, table: str, partition: str) -> None:
+    """Write the partitions. Many rows are first dealt out by ranges of partitions, the
+    rows of a large one over several tasks."""
+    tasks = -(-rows.count() // TASK_ROWS)
+    if tasks > 1:
+        rows = rows.repartitionByRange(tasks, F.col(partition), F.xxhash64(*rows.columns))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from posada.operators.reservations import RESERVATION_COLUMNS
 from posada.plans.patterns import MART_SCHEMA, add_delivery, month_summary
+from posada.sources import partitions
 from posada.sources.partitions import _mark, open_table, replace_partitions
 from posada.streaming import catalogue
 from posada.streaming.history import read_history, update_history
@@ -41,6 +42,14 @@ def test_update_rewrites_only_its_partitions_and_is_finished_after_a_crash(spark
     assert rows_of(open_table(spark, table, SCHEMA, "part").select("part", "v")) == [(1, "new"), (2, "b!")]
 
 
+def test_large_partition_is_written_by_several_tasks(spark, workdir, monkeypatch):
+    monkeypatch.setattr(partitions, "TASK_ROWS", 100)
+    table, rows = os.path.join(workdir, "large"), [(1 + (n % 50 == 0), str(n)) for n in range(1000)]
+    replace_partitions(spark.createDataFrame(rows, SCHEMA).coalesce(1), table, "part")
+    assert len(files_of(f"{table}/part=1")) > 5 and len(files_of(f"{table}/part=2")) <= 2
+    assert rows_of(open_table(spark, table, SCHEMA, "part").select("part", "v")) == sorted(rows, key=str)
+
+
 def test_history_does_not_depend_on_batches(spark, workdir):
     rng = random.Random(3)
     messages = [(o, rng.choice([1, 2, 3, None]), rng.choice(["Ana", None]), "Calle 1", rng.choice(["vegano", " Vegano", "Ninguna"]), T0)
