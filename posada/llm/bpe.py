@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posada.llm.tokens import MARKS, PieceMemory
+from posada.llm.tokens import MARKS, PieceMemory, byte_characters
 from posada.llm.words import with_results
 
 # Words of a byte-level vocabulary. Pieces between single spaces can be split alone
@@ -27,14 +27,6 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 LONG_BLANKS = r"\p{White_Space} (?:\p{White_Space}|\Z)"
 
 
-def _byte_characters() -> dict[str, int]:
-    """The printable character that stands for each byte in a vocabulary file:
-    itself where it is visible, else the next one from U+0100 on."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
-
-
 class BytePairCodec:
     """Encodes and decodes with the vocabulary, merges and special tokens of a
     byte-level tokenizer file, whose ids must follow the order of its merges."""
@@ -45,7 +37,7 @@ class BytePairCodec:
 
         with open(tokenizer_file, encoding="utf-8") as file:
             content = json.load(file)
-        of_character = _byte_characters()
+        of_character = byte_characters()
         vocabulary = content["model"]["vocab"]
         as_bytes = {k: bytes(map(of_character.__getitem__, token)) for token, k in vocabulary.items()}
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
@@ -70,7 +62,7 @@ class BytePairCodec:
         self.compatible, self.shorter = lru_cache(1 << 18)(self._compatible), lru_cache(1 << 16)(self._shorter)
         self.words, self.long_blanks = regex.compile(WORDS), regex.compile(LONG_BLANKS)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.memory = PieceMemory(lambda pieces: [self._encode_piece(p) for p in pieces])
+        self.memory = PieceMemory(self._encode_piece)
         self.word_ids = lru_cache(1 << 19)(lambda word: np.array(self.encode_word(word.encode()), "<u4").tobytes())
 
     def _compatible(self, left: int, right: int) -> bool:

@@ -102,7 +102,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", doc_i
         for batch in batches:
             rows = []
             for name, content in zip(batch["doc_id"], batch["text"]):
-                ids = known.join((content or "").split(" ")) + end
+                ids = known.join((content or "").replace("\n", " ").split(" ")) + end
                 rows += [(name, k, at // 4, min(len(ids) - at, 4 * capacity) // 4, crc32(ids[at:at + 4 * capacity]))
                          for k, at in enumerate(range(0, len(ids), 4 * capacity))]
             frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])

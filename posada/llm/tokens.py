@@ -11,38 +11,44 @@ from functools import lru_cache
 REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 64
 # Punctuation that often follows a word and is split from it.
-MARKS = ".,;:!?"
+MARKS = ".,;:!?#$%&*"
+
+
+def byte_characters() -> dict[str, int]:
+    """The printable character that stands for each byte in a vocabulary file:
+    itself where it is visible, else the next one from U+0100 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
 class PieceMemory(dict):
-    """Maps a piece of text to the bytes of its token ids; unknown pieces are
-    encoded together by ``encode`` when :meth:`learn` sees them first."""
+    """Maps a piece of text to the bytes of its token ids. ``encode`` gives those of a
+    piece that is looked up for the first time. Long pieces are not remembered."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode = encode
 
-    def learn(self, pieces: list[str]) -> None:
-        unknown = [p for p in set(pieces) if p not in self]
-        if len(self) + len(unknown) > REMEMBERED:
-            self.clear()
-            unknown = list(set(pieces))
-        self.update(zip(unknown, self.encode(unknown)))
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.encode(piece)
+        if len(piece) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = ids
+        return ids
 
     def join(self, pieces: list[str]) -> bytes:
-        """Token ids of consecutive pieces. Long pieces are not remembered."""
-        long = {p for p in pieces if len(p) > LONGEST_REMEMBERED}
-        self.learn([p for p in pieces if p not in long] if long else pieces)
-        own = dict(zip(long, self.encode(list(long)))) if long else {}
-        return b"".join([own[p] if p in own else self[p] for p in pieces] if long else map(self.__getitem__, pieces))
+        """Token ids of consecutive pieces."""
+        return b"".join(map(self.__getitem__, pieces))
 
 
 @lru_cache(maxsize=4)
 def blank_separated_ids(tokenizer_file: str) -> PieceMemory:
-    """Ids (little-endian unsigned 32-bit) of pieces between spaces, for a
-    tokenizer that ignores case, drops white space, never looks across it and
-    splits words from punctuation. Most pieces are a word of ASCII letters with a
-    mark or none: its model encodes such a word alone, once for all its forms."""
+    """Ids (little-endian unsigned 32-bit) of pieces between spaces or line ends, for
+    a tokenizer that ignores case, drops white space, never looks across it and
+    splits words from punctuation. Most pieces are a word of Latin letters with
+    marks or none: its model encodes such a word alone, once for all its forms."""
     import numpy as np
     from tokenizers import Tokenizer
 
@@ -51,29 +57,23 @@ def blank_separated_ids(tokenizer_file: str) -> PieceMemory:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    model, of_byte = tokenizer.model, {b: c for c, b in byte_characters().items()}
 
-    def whole(pieces: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    model = tokenizer.model
+    def whole(piece: str) -> bytes:
+        return np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
 
     @lru_cache(maxsize=REMEMBERED // 2)
     def word_ids(word: str) -> bytes:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(of_byte)
         return np.array([token.id for token in model.tokenize(word)], "<u4").tobytes()
 
-    tail_ids = lru_cache(maxsize=1 << 12)(lambda marks: whole([marks])[0])
-
-    def encode(pieces: list[str]) -> list[bytes]:
-        found, others = [b""] * len(pieces), []
-        for k, piece in enumerate(pieces):
-            word = piece.rstrip(MARKS)
-            if word.isascii() and word.isalpha():
-                found[k] = word_ids(word.lower()) + (tail_ids(piece[len(word):]) if len(word) < len(piece) else b"")
-            else:
-                others.append(k)
-        for k, ids in zip(others, whole([pieces[k] for k in others])):
-            found[k] = ids
-        return found
+    tail_ids = lru_cache(maxsize=1 << 12)(whole)
+
+    def encode(piece: str) -> bytes:
+        word = piece.rstrip(MARKS)
+        if word.isalpha() and (word.isascii() or max(word) <= "\u00ff"):
+            return word_ids(word.lower()) + (tail_ids(piece[len(word):]) if len(word) < len(piece) else b"")
+        return whole(piece) if piece else b""
 
     return PieceMemory(encode)

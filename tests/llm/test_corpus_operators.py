@@ -287,3 +287,19 @@ def test_licenses_match_a_comparison_with_every_template(spark):
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {(r.doc_id, r.license, round(r.containment, 9)) for r in found} == expected
     assert len(found) == len(expected) > 2 * len(licenses.NOTICES)
+
+
+def test_remembered_pieces_are_encoded_as_by_the_library():
+    from tokenizers import Tokenizer
+
+    from posada.llm.tokens import blank_separated_ids
+
+    known, library = blank_separated_ids(tokenizer("word_bpe_49k.json")), Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    rng = random.Random(5)
+    letters = "aAeEsSt'\u00df\u00c0\u00c9\u00e9\u00f1\u00aa\u00b5\u00d7\u0130\u03a3\u0301 .,!?#$%&*<|\t\r\u00a01\u4e2d"  # made-up words of them
+    texts = ["".join(rng.choices(letters, k=rng.randrange(40))) for _ in range(2000)]
+    for text in texts + [f"x{chr(c)}$$" for c in range(0x250)]:
+        assert known.join(text.split(" ")) == b"".join(k.to_bytes(4, "little") for k in library.encode(text, add_special_tokens=False).ids)
+    # Words with accents are encoded once for all their forms, those with marks too.
+    known.clear()
+    assert known["\u00c9t\u00e9$$$"] == known["\u00e9t\u00e9"] + known["$$$"] and len(known) == 3
