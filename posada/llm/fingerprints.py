@@ -68,14 +68,16 @@ def fingerprint(digests: str) -> Column:
     return F.expr(f"CAST(transform({table}, x -> named_struct('cell', x.cell, 'n', x.n, 'key', x.key)) AS string)")
 
 
-def likeness(a: str, b: str) -> Column:
+def likeness(a: str, b: str, unrelated: bool = False) -> Column:
     """Share (0 to 1) of the paragraphs of two columns of digests that both texts
     have: 1 for equal sets, also if both are empty. The differing digests come
     from the tables. If the smallest ones don't give them all away, tables with
     more cells in each part than there are paragraphs do, or larger ones. Should
-    even those leave cells over, which hardly happens, the digests are compared."""
+    even those leave cells over, which hardly happens, the digests are compared.
+    For ``unrelated`` texts, which share little, the smallest tables are left out:
+    they would hardly ever do."""
     both = f"CAST(size({a}) + size({b}) AS bigint)"
-    tries = ", ".join(_difference(a, b, cells) for cells in (f"{CELLS}L", f"({both} + {CELLS}L)", f"(4L * {both} + 29L)"))
+    tries = ", ".join(_difference(a, b, cells) for cells in (f"{CELLS}L", f"({both} + {CELLS}L)", f"(4L * {both} + 29L)")[unrelated:])
     plain = f"size(array_except({a}, {b})) + size(array_except({b}, {a}))"
     return F.expr(f"1D - coalesce({tries}, {plain}) / greatest({both}, 1L)")
 

@@ -303,3 +303,13 @@ def test_remembered_pieces_are_encoded_as_by_the_library():
     # Words with accents are encoded once for all their forms, those with marks too.
     known.clear()
     assert known["\u00c9t\u00e9$$$"] == known["\u00e9t\u00e9"] + known["$$$"] and len(known) == 3
+
+
+def test_likeness_of_unrelated_texts_is_exact_without_small_tables(spark):
+    from posada.llm.fingerprints import likeness
+
+    rng = random.Random(6)
+    rows = [(rng.sample(range(99), rng.randrange(60)), rng.sample(range(99), rng.randrange(60))) for _ in range(40)]
+    both = spark.createDataFrame(rows, "a array<long>, b array<long>").select("a", "b", likeness("a", "b").alias("near"), likeness("a", "b", unrelated=True).alias("far"))
+    for r in both.collect():
+        assert r.near == r.far == pytest.approx(1 - len(set(r.a) ^ set(r.b)) / max(len(r.a) + len(r.b), 1))
